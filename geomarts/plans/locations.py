@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from geomarts.functions.geo import haversine_km
 from geomarts.functions.time import local_time
 from geomarts.operators import social
-from geomarts.operators.messages import located_messages, one_copy_per_id
+from geomarts.operators.messages import located_messages
 from geomarts.operators.spatial import assign_timezone, nearest_zone, zone_distances
-from geomarts.functions.ordering import asc, desc_date, sort_key
-from geomarts.plans import marts, tables
+from geomarts.plans import marts, sql, tables
 from geomarts.sources.zones import candidate_cities, raw_city_coordinates as parse_raw_cities
 
 
@@ -162,3 +161,53 @@ def approx_city_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return located.groupBy("city").agg(F.count(F.lit(1)).alias("messages"), q.alias("q")).select(
         "city", "messages", F.col("q")[0].alias("p50_km"), F.col("q")[1].alias("p90_km")
     )
+
+
+# Plain-SQL statements of the jobs above, for checking them (see ``sql``).
+
+EVENTS_CLOSEST_CITY_SQL = f"""WITH {sql.CLOSEST_CITY_CTES}
+SELECT message_id, message_ts, user_id, event_lat, event_lon, city, city_lat, city_lon, distance_km, date, timezone FROM ecc"""
+
+USER_LAST_CITY_SQL = f"""WITH {sql.SENDER_CLOSEST_CITY_CTES}, {sql.LAST_CITY_CTE}
+SELECT * FROM ulc"""
+
+MESSAGE_CITY_DISTANCES_SQL = f"""WITH {sql.CANDIDATES}
+SELECT event.message_id AS message_id, date, c.city, {sql.haversine('lat', 'lon', 'c.city_lat', 'c.city_lon')} AS distance_km
+FROM geo_events CROSS JOIN cand c
+WHERE event_type = 'message' AND lat IS NOT NULL AND lon IS NOT NULL"""
+
+NEAREST_CITY_ALL_EVENTS_SQL = f"""WITH {sql.CANDIDATES},
+ev AS (SELECT row_number() OVER () AS rid, event_type, date, lat, lon, event.message_id AS message_id FROM geo_events),
+best AS (
+  SELECT e.rid, c.city, c.timezone, {sql.haversine('e.lat', 'e.lon', 'c.city_lat', 'c.city_lon')} AS distance_km
+  FROM ev e CROSS JOIN cand c WHERE e.lat IS NOT NULL AND e.lon IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY e.rid ORDER BY distance_km, c.city) = 1
+)
+SELECT e.event_type, e.date, e.lat, e.lon, e.message_id, b.city, b.distance_km, b.timezone
+FROM ev e LEFT JOIN best b USING (rid)"""
+
+MESSAGES_OUTSIDE_COVERAGE_SQL = f"""WITH {sql.CLOSEST_CITY_CTES}
+SELECT message_id, user_id, date, event_lat, event_lon, city, distance_km FROM ecc WHERE distance_km > 50"""
+
+CITY_CATCHMENT_STATS_SQL = f"""WITH {sql.CLOSEST_CITY_CTES}
+SELECT c.city, count(e.city) AS messages, count(DISTINCT e.user_id) AS senders,
+       min(e.distance_km) AS min_km, avg(e.distance_km) AS avg_km, max(e.distance_km) AS max_km
+FROM cand c LEFT JOIN ecc e ON e.city = c.city GROUP BY c.city"""
+
+LOCAL_TIME_OF_EVENTS_SQL = f"""WITH {sql.CLOSEST_CITY_CTES}
+SELECT message_id, user_id, city, timezone, message_ts,
+       CAST(timezone(timezone, message_ts AT TIME ZONE 'UTC') AS TIMESTAMP) AS local_time FROM ecc"""
+
+CITY_DISTANCE_MATRIX_SQL = f"""WITH {sql.CANDIDATES}
+SELECT a.city AS city_a, b.city AS city_b, {sql.haversine('a.city_lat', 'a.city_lon', 'b.city_lat', 'b.city_lon')} AS distance_km
+FROM cand a JOIN cand b ON a.city < b.city"""
+
+RAW_CITY_COORDINATES_SQL = """WITH p AS (
+  SELECT id, city,
+    TRY_CAST(replace(trim(lat, ' \t\n\r'), ',', '.') AS DOUBLE) AS city_lat,
+    TRY_CAST(replace(trim(lng, ' \t\n\r'), ',', '.') AS DOUBLE) AS city_lon
+  FROM raw_cities)
+SELECT id, city, city_lat, city_lon, city_lat IS NOT NULL AND city_lon IS NOT NULL AS valid FROM p"""
+
+NEARBY_USER_PAIRS_SQL = f"""WITH {sql.SENDER_CLOSEST_CITY_CTES}, {sql.LAST_CITY_CTE}, {sql.nearby_cte(1.0)}
+SELECT user_left, user_right, distance_km, coalesce(l_city = r_city, false) AS same_city FROM nearby"""

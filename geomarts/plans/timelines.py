@@ -9,7 +9,7 @@ from geomarts.functions.ordering import asc, desc_date, desc_ts, sort_key
 from geomarts.functions.time import calendar_month, calendar_year, iso_week, iso_week_year, local_time
 from geomarts.operators import timeline
 from geomarts.operators.messages import located_messages, one_copy_per_id
-from geomarts.plans import marts, tables
+from geomarts.plans import marts, sql, tables
 
 
 def _senders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +139,87 @@ def local_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.groupBy("city", hour.alias("local_hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("user_id").alias("senders")
     )
+
+
+# Plain-SQL statements of the jobs above, for checking them (see ``sql``).
+
+_BASE = f"WITH {sql.SENDER_CLOSEST_CITY_CTES}"
+
+USER_ACTIVITY_MART_SQL = f"""{_BASE}, {sql.LAST_CITY_CTE}, {sql.RUNS_CTES}, {sql.home_cte(10)}, {sql.PREV_CITY_CTE},
+travel AS (
+  SELECT user_id,
+         list(city ORDER BY date NULLS FIRST, message_ts NULLS FIRST, message_id NULLS FIRST, city, event_lat, event_lon) AS travel_array
+  FROM prev WHERE prev_city IS NULL OR prev_city <> city GROUP BY user_id
+)
+SELECT u.user_id, u.act_city, h.home_city, u.message_ts, u.timezone, u.date AS last_event_date, h.home_last_day,
+       t.travel_array, CAST(len(t.travel_array) AS INTEGER) AS travel_count,
+       CAST(timezone(u.timezone, u.message_ts AT TIME ZONE 'UTC') AS TIMESTAMP) AS local_time
+FROM ulc u LEFT JOIN home h USING (user_id) LEFT JOIN travel t USING (user_id)"""
+
+USER_CITY_DAYS_SQL = f"""{_BASE}, {sql.RUNS_CTES}
+SELECT * FROM days"""
+
+CITY_STREAKS_SQL = f"""{_BASE}, {sql.RUNS_CTES}
+SELECT * FROM runs"""
+
+HOME_CITY_SQL = f"""{_BASE}, {sql.RUNS_CTES}, {sql.home_cte(10)}
+SELECT * FROM home"""
+
+TRAVEL_HISTORY_SQL = f"""{_BASE}, {sql.PREV_CITY_CTE}
+SELECT user_id,
+       list(city ORDER BY date NULLS FIRST, message_ts NULLS FIRST, message_id NULLS FIRST, city, event_lat, event_lon) AS travel_array,
+       CAST(count(*) AS INTEGER) AS travel_count
+FROM prev WHERE prev_city IS NULL OR prev_city <> city GROUP BY user_id"""
+
+CITY_CHANGES_SQL = f"""{_BASE}, {sql.PREV_CITY_CTE}
+SELECT user_id, prev_city AS from_city, city AS to_city, date, message_ts, message_id FROM prev WHERE prev_city <> city"""
+
+USERS_AWAY_FROM_HOME_SQL = f"""{_BASE}, {sql.LAST_CITY_CTE}, {sql.RUNS_CTES}, {sql.home_cte(10)}
+SELECT u.user_id, u.act_city, h.home_city, h.home_last_day, CAST(u.date - h.home_last_day AS INTEGER) AS days_away
+FROM ulc u JOIN home h USING (user_id) WHERE u.act_city <> h.home_city"""
+
+LONGEST_STREAK_PER_USER_SQL = f"""{_BASE}, {sql.RUNS_CTES}
+SELECT user_id, city, first_day, last_day, days FROM runs
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY days DESC, last_day DESC, city) = 1"""
+
+CITY_FLOW_MATRIX_SQL = f"""{_BASE}, {sql.PREV_CITY_CTE}
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, prev_city AS from_city, city AS to_city,
+       count(*) AS moves, count(DISTINCT user_id) AS users
+FROM prev WHERE prev_city <> city GROUP BY ALL"""
+
+USER_CITY_DWELL_SQL = f"""{_BASE}, {sql.RUNS_CTES},
+act AS (SELECT user_id, count(DISTINCT date) AS active FROM days GROUP BY user_id)
+SELECT d.user_id, d.city, count(*) AS days, sum(d.messages) AS messages, min(d.date) AS first_day, max(d.date) AS last_day,
+       count(*) / any_value(a.active) AS share
+FROM days d JOIN act a USING (user_id) GROUP BY d.user_id, d.city"""
+
+USER_DAILY_TRAVEL_KM_SQL = f"""WITH m AS (
+  SELECT event.message_id AS message_id, event.message_from AS user_id, event.message_ts AS message_ts, lat, lon, date
+  FROM geo_events
+  WHERE event_type = 'message' AND lat IS NOT NULL AND lon IS NOT NULL
+    AND event.message_from IS NOT NULL AND event.message_ts IS NOT NULL
+),
+d AS (
+  (SELECT * FROM m WHERE message_id IS NOT NULL
+   QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY date DESC, message_ts DESC, user_id, lat, lon) = 1)
+  UNION ALL (SELECT * FROM m WHERE message_id IS NULL)
+),
+legs AS (
+  SELECT user_id, CAST(message_ts AS DATE) AS day,
+    {sql.haversine(
+        'lag(lat) OVER w', 'lag(lon) OVER w', 'lat', 'lon')} AS km
+  FROM d WINDOW w AS (PARTITION BY user_id ORDER BY message_ts, message_id NULLS FIRST, lat, lon)
+)
+SELECT user_id, day, count(*) AS messages, coalesce(sum(km), 0.0) AS km FROM legs GROUP BY ALL"""
+
+CITY_DAILY_ACTIVE_SENDERS_SQL = f"""{_BASE}
+SELECT city, date, count(DISTINCT user_id) AS senders, count(*) AS messages FROM ecc GROUP BY ALL"""
+
+CITY_WEEKLY_ACTIVE_SENDERS_SQL = f"""{_BASE}
+SELECT city, CAST(isoyear(date) AS INTEGER) AS iso_year, CAST(weekofyear(date) AS INTEGER) AS week,
+       count(DISTINCT user_id) AS senders, count(*) AS messages FROM ecc GROUP BY ALL"""
+
+LOCAL_HOUR_ACTIVITY_SQL = f"""{_BASE}
+SELECT city, CAST(hour(timezone(timezone, message_ts AT TIME ZONE 'UTC')) AS INTEGER) AS local_hour,
+       count(*) AS messages, count(DISTINCT user_id) AS senders
+FROM ecc WHERE message_ts IS NOT NULL GROUP BY ALL"""
