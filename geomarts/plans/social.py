@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.time import iso_week, iso_week_year
 from geomarts.operators import social
 from geomarts.operators.graph import connected_components
-from geomarts.plans import marts, tables
+from geomarts.plans import marts, sql, tables
 
 # Trial runs of the original job kept only this many memberships.
 TRIAL_MEMBER_CAP = 2_000_000
@@ -154,3 +154,71 @@ def contact_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("user_left").alias("src"), F.col("user_right").alias("dst")
     )
     return connected_components(edges)
+
+
+# Plain-SQL statements of the jobs above, for checking them (see ``sql``).
+
+_LATEST = f"WITH {sql.SENDER_CLOSEST_CITY_CTES}, {sql.LAST_CITY_CTE}"
+
+CHANNEL_MEMBERSHIPS_SQL = f"""SELECT event.subscription_channel AS channel_id, {sql.bigint_text('event."user"')} AS user_id,
+  min(date) AS first_date, count(*) AS subscriptions
+FROM geo_events
+WHERE event_type = 'subscription' AND event.subscription_channel IS NOT NULL AND {sql.bigint_text('event."user"')} IS NOT NULL
+GROUP BY ALL"""
+
+CHANNEL_SIZES_SQL = f"""WITH {sql.MEMBERS_CTE}
+SELECT channel_id, count(*) AS members, CAST(count(*) * (count(*) - 1) / 2 AS BIGINT) AS member_pairs FROM members GROUP BY ALL"""
+
+CO_MEMBER_PAIRS_SQL = f"""WITH {sql.MEMBERS_CTE}
+SELECT a.user_id AS user_left, b.user_id AS user_right, count(*) AS shared_channels
+FROM members a JOIN members b ON a.channel_id = b.channel_id AND a.user_id < b.user_id GROUP BY ALL"""
+
+CONTACT_PAIRS_SQL = """WITH c AS (
+  SELECT event.message_from AS f, event.message_to AS t, date FROM geo_events
+  WHERE event_type = 'message' AND event.message_from IS NOT NULL AND event.message_to IS NOT NULL
+    AND event.message_from <> event.message_to)
+SELECT least(f, t) AS user_left, greatest(f, t) AS user_right,
+  count(*) FILTER (WHERE f < t) AS left_to_right, count(*) FILTER (WHERE f > t) AS right_to_left,
+  min(date) AS first_date, max(date) AS last_date
+FROM c GROUP BY ALL"""
+
+RECIPROCAL_CONTACTS_SQL = f"""WITH p AS ({CONTACT_PAIRS_SQL})
+SELECT user_left, user_right, left_to_right + right_to_left AS messages FROM p WHERE left_to_right > 0 AND right_to_left > 0"""
+
+NEARBY_PAIRS_WITHOUT_CONTACT_SQL = f"""{_LATEST}, {sql.nearby_cte(1.0)}, {sql.CONTACTS_CTE}
+SELECT n.user_left, n.user_right, n.l_city AS zone_id, n.distance_km FROM nearby n
+WHERE n.l_city = n.r_city
+  AND NOT EXISTS (SELECT 1 FROM contacts c WHERE c.user_left = n.user_left AND c.user_right = n.user_right)"""
+
+_PLACED = f"""{_LATEST}, {sql.MEMBERS_CTE},
+placed AS (SELECT m.channel_id, m.user_id, u.act_city AS city FROM members m JOIN ulc u USING (user_id))"""
+
+CHANNEL_CITY_REACH_SQL = f"""{_PLACED},
+pc AS (SELECT channel_id, city, count(*) AS members FROM placed GROUP BY ALL)
+SELECT channel_id, city, members, members / sum(members) OVER (PARTITION BY channel_id) AS share FROM pc"""
+
+TOP_CHANNELS_PER_CITY_SQL = f"""{_PLACED},
+pc AS (SELECT city, channel_id, count(*) AS members FROM placed GROUP BY ALL)
+SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY members DESC, channel_id) AS INTEGER) AS rank, channel_id, members
+FROM pc QUALIFY rank <= 10"""
+
+RECOMMENDATION_COUNTS_PER_CITY_SQL = f"""{_LATEST}, {sql.recommend_cte(1.0)},
+ends AS (SELECT zone_id, user_left AS u FROM recs UNION ALL SELECT zone_id, user_right FROM recs),
+pu AS (SELECT zone_id, u, count(*) AS n FROM ends GROUP BY ALL),
+agg AS (SELECT zone_id, count(*) AS users, max(n) AS max_per_user FROM pu GROUP BY zone_id)
+SELECT r.zone_id, count(*) AS pairs, any_value(a.users) AS users, any_value(a.max_per_user) AS max_per_user,
+       sum(r.shared_channels) AS shared_channels
+FROM recs r JOIN agg a USING (zone_id) GROUP BY r.zone_id"""
+
+RECOMMENDATIONS_PER_USER_SQL = f"""{_LATEST}, {sql.recommend_cte(1.0)},
+both_sides AS (
+  SELECT user_left AS user_id, user_right AS other, zone_id, shared_channels FROM recs
+  UNION ALL SELECT user_right, user_left, zone_id, shared_channels FROM recs)
+SELECT user_id, any_value(zone_id) AS zone_id, list(other ORDER BY shared_channels DESC, other) AS candidates,
+       CAST(count(*) AS INTEGER) AS candidate_count
+FROM both_sides GROUP BY user_id"""
+
+CHANNEL_GROWTH_WEEKLY_SQL = f"""WITH j AS ({CHANNEL_MEMBERSHIPS_SQL}),
+wk AS (SELECT channel_id, CAST(isoyear(first_date) AS INTEGER) AS iso_year, CAST(weekofyear(first_date) AS INTEGER) AS week,
+       count(*) AS new_members FROM j GROUP BY ALL)
+SELECT *, sum(new_members) OVER (PARTITION BY channel_id ORDER BY iso_year, week) AS total_members FROM wk"""
