@@ -25,8 +25,7 @@ def events_closest_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_last_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's current city, position, time and zone."""
-    located = marts.sender_messages(tables.events(spark, data_dir), tables.cities(spark, data_dir))
-    return marts.user_last_city(located)
+    return marts.current_cities(tables.events(spark, data_dir), tables.cities(spark, data_dir))
 
 
 def message_city_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def build_marts(
 
     write_dataset(marts.events_closest_city(ev, cities), path("events_closest_city"))
     located = spark.read.parquet(path("events_closest_city"))
-    write_dataset(marts.user_last_city(located), path("user_last_city"))
+    write_dataset(marts.current_cities(ev, cities), path("user_last_city"))
     latest = spark.read.parquet(path("user_last_city"))
     senders = located.where(F.col("user_id").isNotNull())
     write_dataset(marts.user_activity(senders, latest, min_days), path("user_activity"))

@@ -15,7 +15,7 @@ TRIAL_MEMBER_CAP = 2_000_000
 
 
 def _latest(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:
-    return marts.user_last_city(marts.sender_messages(events, tables.cities(spark, data_dir)))
+    return marts.current_cities(events, tables.cities(spark, data_dir))
 
 
 def friend_recommend_mart(spark: SparkSession, data_dir: str, radius_km: float = 1.0, as_of=None) -> DataFrame:

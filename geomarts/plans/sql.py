@@ -67,7 +67,7 @@ SENDER_CLOSEST_CITY_CTES = CANDIDATES + ",\n" + located_cte(True)
 # Each sender's latest located message (CTE ulc), after SENDER_CLOSEST_CITY_CTES.
 LAST_CITY_CTE = """ulc AS (
   SELECT user_id, city AS act_city, date, message_ts, timezone, event_lat AS user_lat, event_lon AS user_lon
-  FROM ecc WHERE user_id IS NOT NULL
+  FROM near WHERE user_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY user_id
     ORDER BY date DESC NULLS LAST, message_ts DESC NULLS LAST, message_id DESC NULLS LAST, city, event_lat, event_lon) = 1
 )"""

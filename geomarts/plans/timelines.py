@@ -18,8 +18,8 @@ def _senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_mart(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:
     """Daily user mart: current city, home city, route and local time of the latest message."""
-    located = _senders(spark, data_dir)
-    return marts.user_activity(located, marts.user_last_city(located), min_days)
+    ev, cities = tables.events(spark, data_dir), tables.cities(spark, data_dir)
+    return marts.user_activity(marts.sender_messages(ev, cities), marts.current_cities(ev, cities), min_days)
 
 
 def user_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,9 @@ def city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_away_from_home(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:
     """Users whose current city differs from their home city."""
-    located = _senders(spark, data_dir)
-    latest = timeline.latest_location(located)
+    ev, cities = tables.events(spark, data_dir), tables.cities(spark, data_dir)
+    located = marts.sender_messages(ev, cities)
+    latest = marts.current_cities(ev, cities)
     homes = timeline.home_city(timeline.city_runs(timeline.user_city_days(located)), min_days)
     return latest.join(homes, "user_id").where(F.col("act_city") != F.col("home_city")).select(
         "user_id",
