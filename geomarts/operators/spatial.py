@@ -16,12 +16,17 @@ Design for scale:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km, unit_xyz_km
 from geomarts.sources.zones import candidate_cities
 
+# Largest city dictionary compiled into one generated expression.
+MAX_INLINE_ZONES = 256
+
 # Largest city dictionary handled as one in-task array. At this size the
 # per-event scan of the array is still cheaper than shuffling the events.
 MAX_ARRAY_ZONES = 20_000
@@ -70,6 +75,35 @@ def _ranked_zones(lat: Column, lon: Column, zones: Column) -> Column:
     )
 
 
+def _inline_zones(cities: DataFrame) -> list | None:
+    """The candidate cities as rows, sorted by name, if there are few enough to inline."""
+    rows = (
+        candidate_cities(cities)
+        .select("city", "city_lat", "city_lon", "timezone")
+        .limit(MAX_INLINE_ZONES + 1)
+        .collect()
+    )
+    if len(rows) > MAX_INLINE_ZONES:
+        return None
+    return sorted(rows, key=lambda r: (r["city"] is None, r["city"] or ""))
+
+
+def _candidate_terms(sin_phi: Column, cos_phi: Column, sin_lam: Column, cos_lam: Column, zones: list) -> list[Column]:
+    """``h = 1 - cos(central angle)`` to each known centre; it grows with the distance.
+
+    Expanded as ``1 - sin(p)sin(p_i) - cos(p)cos(p_i)cos(l - l_i)`` over the
+    point's sines and cosines (computed once per row) and the centre's
+    (constants), so each candidate costs a few multiply-adds on doubles.
+    """
+    terms = []
+    for z in zones:
+        p2, l2 = math.radians(float(z["city_lat"])), math.radians(float(z["city_lon"]))
+        sp, cp, sl, cl = math.sin(p2), math.cos(p2), math.sin(l2), math.cos(l2)
+        cos_dlam = cos_lam * F.lit(cl) + sin_lam * F.lit(sl)
+        terms.append(F.lit(1.0) - sin_phi * F.lit(sp) - cos_phi * F.lit(cp) * cos_dlam)
+    return terms
+
+
 def nearest_zone(
     points: DataFrame,
     cities: DataFrame,
@@ -81,19 +115,46 @@ def nearest_zone(
 
     Adds ``city``, ``city_lat``, ``city_lon``, ``timezone`` and
     ``distance_km`` (rename with ``out``). Equal distances go to the smaller
-    city name in binary order, because the candidates are compared as
-    ``(distance, city)`` structs. A point with a NULL coordinate gets NULLs;
+    city name in binary order. A point with a NULL coordinate gets NULLs;
     cities without coordinates are never chosen. Rows are neither dropped
-    nor repeated.
+    nor repeated, and no event row is shuffled.
+
+    A dictionary of up to MAX_INLINE_ZONES cities (the usual case: it is a
+    curated list) is read once on the driver and becomes a generated
+    expression; a larger one, up to MAX_ARRAY_ZONES, travels as a scalar
+    subquery array scanned per event.
     """
     la, lo = F.col(lat), F.col(lon)
+    names = {"city": "city", "city_lat": "city_lat", "city_lon": "city_lon", "timezone": "timezone", "distance_km": "distance_km"}
+    names.update(out or {})
+    tmp = "__nearest"
+    zones = _inline_zones(cities)
+    if zones is not None and zones:
+        # One double column per centre, the smallest found with least(), and
+        # its first index (centres are sorted by name, so ties go to the
+        # smaller name). Everything stays primitive, in generated code.
+        rad = {"__sp": F.sin(F.radians(la)), "__cp": F.cos(F.radians(la)), "__sl": F.sin(F.radians(lo)), "__cl": F.cos(F.radians(lo))}
+        terms = _candidate_terms(F.col("__sp"), F.col("__cp"), F.col("__sl"), F.col("__cl"), zones)
+        hs = {f"__h{i}": t for i, t in enumerate(terms)}
+        df = points.withColumns(rad).withColumns(hs)
+        hmin = F.least(*[F.col(h) for h in hs]) if len(hs) > 1 else F.col("__h0")
+        df = df.withColumn("__hmin", hmin)
+        idx = F.coalesce(*[F.when(F.col(h) == F.col("__hmin"), F.lit(i + 1)) for i, h in enumerate(hs)], F.lit(None).cast("int"))
+        df = df.withColumn("__i", F.when(la.isNotNull() & lo.isNotNull(), idx)).drop(*rad, *hs, "__hmin")
+        pick = {
+            "city": F.array(*[F.lit(z["city"]) for z in zones]),
+            "city_lat": F.array(*[F.lit(float(z["city_lat"])) for z in zones]),
+            "city_lon": F.array(*[F.lit(float(z["city_lon"])) for z in zones]),
+            "timezone": F.array(*[F.lit(z["timezone"]).cast("string") for z in zones]),
+        }
+        cols = {names[k]: F.element_at(arr, F.col("__i")) for k, arr in pick.items()}
+        df = df.withColumns(cols)
+        df = df.withColumn(names["distance_km"], haversine_km(la, lo, F.col(names["city_lat"]), F.col(names["city_lon"])))
+        return df.drop("__i")
     # Subqueries may not sit inside higher-order functions, so the array is
     # projected first and the lambda reads it as a column.
     arr = "__zones"
     best = F.when(la.isNotNull() & lo.isNotNull(), F.array_min(_ranked_zones(la, lo, F.col(arr))))
-    names = {"city": "city", "city_lat": "city_lat", "city_lon": "city_lon", "timezone": "timezone", "distance_km": "distance_km"}
-    names.update(out or {})
-    tmp = "__nearest"
     df = points.withColumn(arr, zone_array(cities)).withColumn(tmp, best)
     return df.withColumns({names[k]: F.col(f"{tmp}.{k}") for k in names}).drop(tmp, arr)
 
