@@ -130,25 +130,24 @@ def nearest_zone(
     tmp = "__nearest"
     zones = _inline_zones(cities)
     if zones is not None and zones:
-        # One double column per centre, the smallest found with least(), and
-        # its first index (centres are sorted by name, so ties go to the
-        # smaller name). Everything stays primitive, in generated code.
+        # least(struct(h_i, i)) gives the nearest centre's index; centres are
+        # sorted by name, so equal distances go to the smaller name. Each
+        # term appears once, so the plan grows linearly with the dictionary.
         rad = {"__sp": F.sin(F.radians(la)), "__cp": F.cos(F.radians(la)), "__sl": F.sin(F.radians(lo)), "__cl": F.cos(F.radians(lo))}
         terms = _candidate_terms(F.col("__sp"), F.col("__cp"), F.col("__sl"), F.col("__cl"), zones)
-        hs = {f"__h{i}": t for i, t in enumerate(terms)}
-        df = points.withColumns(rad).withColumns(hs)
-        hmin = F.least(*[F.col(h) for h in hs]) if len(hs) > 1 else F.col("__h0")
-        df = df.withColumn("__hmin", hmin)
-        idx = F.coalesce(*[F.when(F.col(h) == F.col("__hmin"), F.lit(i + 1)) for i, h in enumerate(hs)], F.lit(None).cast("int"))
-        df = df.withColumn("__i", F.when(la.isNotNull() & lo.isNotNull(), idx)).drop(*rad, *hs, "__hmin")
+        ranked = [F.struct(t.alias("h"), F.lit(i + 1).alias("i")) for i, t in enumerate(terms)]
+        best = ranked[0] if len(ranked) == 1 else F.least(*ranked)
+        df = points.withColumns(rad).withColumn("__i", F.when(la.isNotNull() & lo.isNotNull(), best["i"])).drop(*rad)
         pick = {
             "city": F.array(*[F.lit(z["city"]) for z in zones]),
             "city_lat": F.array(*[F.lit(float(z["city_lat"])) for z in zones]),
             "city_lon": F.array(*[F.lit(float(z["city_lon"])) for z in zones]),
             "timezone": F.array(*[F.lit(z["timezone"]).cast("string") for z in zones]),
         }
-        cols = {names[k]: F.element_at(arr, F.col("__i")) for k, arr in pick.items()}
-        df = df.withColumns(cols)
+        # element_at on a literal array returns its last element for a NULL
+        # index, so the NULL case is spelled out.
+        idx = F.col("__i")
+        df = df.withColumns({names[k]: F.when(idx.isNotNull(), F.element_at(arr, idx)) for k, arr in pick.items()})
         df = df.withColumn(names["distance_km"], haversine_km(la, lo, F.col(names["city_lat"]), F.col(names["city_lon"])))
         return df.drop("__i")
     # Subqueries may not sit inside higher-order functions, so the array is
