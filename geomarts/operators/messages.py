@@ -63,7 +63,8 @@ def dedup_messages(events: DataFrame) -> DataFrame:
     """One row per message id: the copy delivered last, then sent last."""
     msgs = message_rows(events)
     others = [c for c in msgs.columns if c not in ("message_id", "date", "message_ts")]
-    key = sort_key(desc_date("date"), desc_ts("message_ts"), *[asc(c) for c in others if c != "message"])
+    # Copies that still differ keep the one with values present.
+    key = sort_key(desc_date("date"), desc_ts("message_ts"), *[asc(c, nulls_last=True) for c in others if c != "message"])
     return one_copy_per_id(msgs, key)
 
 
