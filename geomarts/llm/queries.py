@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from geomarts.llm import byte_bpe, language, packing, toxicity
+from geomarts.llm import byte_bpe, language, near_duplicates, packing, toxicity
 from geomarts.llm.words import fold
 
 
@@ -54,6 +54,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their five-word shingles; the smallest id of each is kept."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), "doc_id", "text", words=5, percent=85)
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by the byte-level vocabulary and decoded again: token count and digests of ids and bytes."""
     documents = table(spark, folder, "documents")
