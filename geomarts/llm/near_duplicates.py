@@ -31,7 +31,7 @@ SYMBOLS, CHUNKS = 72, 12
 #: Twelve chunks cannot all have two errors or more if there are at most 23.
 ERRORS = 2 * CHUNKS - 1
 #: Sets of a block, and shingles of a block, at most on average.
-BLOCK_SETS, BLOCK_SHINGLES = 1500, 1_000_000
+BLOCK_SETS, BLOCK_SHINGLES = 400, 500_000
 #: Members of a block when signatures are compared.
 BLOCK_SIGNATURES = 20_000
 

@@ -11,9 +11,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from geomarts.llm import byte_bpe, language, near_duplicates, packing, toxicity
+from geomarts.llm import byte_bpe, host_reputation, language, maxent, near_duplicates, packing, page_template, posting_search, segment_search, toxicity
 from geomarts.llm.words import fold
 
+#: Verdicts for hosts, their subdomains and the paths below; the longest rule that fits decides.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table of a data folder."""
@@ -64,3 +67,35 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     return documents.select("doc_id", byte_bpe.encode_digest(spark, F.col("text"), ranks).alias("done")).select("doc_id", "done.*")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's url allowed or blocked, by rule or by its host's reputation.
+
+    The outcome of a page is the quality label that carries its id.
+    """
+    outcomes = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), "quality")
+    return host_reputation.judge_urls(table(spark, folder, "pages"), "page_id", "url", outcomes, "quality", URL_RULES)
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from four fifths of them; held_out marks the others."""
+    held_out = fold("doc_id", 5) == 1
+    scored = maxent.score_texts(table(spark, folder, "documents"), "doc_id", "text", ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def largest_vector_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner product to every twentieth one, in steps of 1/64, exactly."""
+    return segment_search.largest_products(table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, 64.0, 20)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors found to every hundredth one."""
+    return posting_search.nearest(table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0, 10)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    found = page_template.extract_articles(table(spark, folder, "pages"), "page_id", "url", "html")
+    return found.withColumn("n_chars", F.length("text").cast("long"))

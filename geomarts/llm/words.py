@@ -66,21 +66,21 @@ class WordTable:
     measure() gets a list of new words and returns an array with a row for each.
     """
 
-    def __init__(self, width: int, measure: Callable[[list[str]], np.ndarray]):
-        self.width, self.measure = width, measure
+    def __init__(self, width: int, measure: Callable[[list], np.ndarray], kind: str = "f4"):
+        self.width, self.measure, self.kind = width, measure, kind
         self._empty()
 
     def _empty(self) -> None:
-        self.place: dict[str, int] = {}
-        self.rows = np.zeros((0, self.width), "f4")
+        self.place: dict[str | bytes, int] = {}
+        self.rows = np.zeros((0, self.width), self.kind)
 
-    def places(self, texts: list[list[str]]) -> list[np.ndarray]:
+    def places(self, texts: list[list]) -> list[np.ndarray]:
         """Row numbers of each text's words; valid until the next call."""
         if len(self.place) > MEMO_ENTRIES:
             self._empty()
         if new := list(set().union(*texts).difference(self.place)):
             self.place.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            self.rows = np.concatenate([self.rows, self.measure(new).astype("f4")])
+            self.rows = np.concatenate([self.rows, self.measure(new).astype(self.kind)])
         find = self.place.__getitem__
         return [np.fromiter(map(find, words), np.int64, len(words)) for words in texts]
 
