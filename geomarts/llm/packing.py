@@ -44,21 +44,27 @@ class WordEncoder:
     """Token ids of whole texts from a vocabulary that drops white space, remembering words.
 
     White space always ends a piece of such a vocabulary, so each word's ids stand alone.
+    Sent as a broadcast variable, an encoder serves all tasks of a worker, and so does its memory.
     """
 
     #: Lead bytes of combining marks, which might join an ASCII letter only in lower case.
     MARKS = re.compile(rb"[\xcc\xcd]")
 
-    def __init__(self, vocabulary: str, last_id: int | None):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_str(vocabulary)
-        self.model.encode_special_tokens = True  # their names in a text are ordinary text
-        self.end = b"" if last_id is None else np.uint32(last_id).astype("<u4").tobytes()
+    def __init__(self, vocabulary: str):
+        self.vocabulary = vocabulary
+        self.model = None
         self.memo: dict[bytes, bytes] = {b"": b""}
 
+    def __getstate__(self):
+        return {"vocabulary": self.vocabulary, "model": None, "memo": {b"": b""}}
+
     def _encode(self, texts: list[str]) -> list[bytes]:
+        if self.model is None:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+            from tokenizers import Tokenizer
+
+            self.model = Tokenizer.from_str(self.vocabulary)
+            self.model.encode_special_tokens = True  # their names in a text are ordinary text
         return [np.array(x.ids, "<u4").tobytes() for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> None:
@@ -74,7 +80,7 @@ class WordEncoder:
                 memo[word] = memo[core] + memo[word[-1:]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed little-endian unsigned 32-bit ids of each text, each ended by last_id; null counts as empty."""
+        """Packed little-endian unsigned 32-bit ids of each text; null counts as empty."""
         if len(self.memo) > MEMO_ENTRIES:
             self.memo = {b"": b""}
         # The vocabulary lower-cases, so A-Z can go first.
@@ -85,7 +91,7 @@ class WordEncoder:
         if new := list(set().union(*split).difference(self.memo)):
             self._learn(new)
         find = self.memo.__getitem__
-        return [whole.get(i, b"") + b"".join(map(find, words)) + self.end for i, words in enumerate(split)]
+        return [whole.get(i, b"") + b"".join(map(find, words)) for i, words in enumerate(split)]
 
 
 class Packer:
@@ -192,14 +198,14 @@ def pack_texts(
     are unique but not gapless.
     """
     spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(WordEncoder(vocabulary))
+    end = b"" if last_id is None else np.uint32(last_id).astype("<u4").tobytes()
     key_type = rows.schema[key].dataType.simpleString()
     first = F.col(prompt) if prompt else F.lit(None).cast("string")
     columns = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bare = WordEncoder(shared.value, last_id), None
-        packer = Packer(limits, TaskContext.get().partitionId())
+        encoder, packer = shared.value, Packer(limits, TaskContext.get().partitionId())
         kind = None
 
         def batch_of(pieces: list[tuple]) -> pa.RecordBatch:
@@ -216,12 +222,11 @@ def pack_texts(
                 keys = batch.column(0).slice(at, len(texts)).to_pylist()
                 heads = [b""] * len(texts)
                 if prompt:
-                    bare = bare or WordEncoder(shared.value, None)
-                    heads = bare.encode(batch.column(2).slice(at, len(texts)).to_pylist())
+                    heads = encoder.encode(batch.column(2).slice(at, len(texts)).to_pylist())
                 at += len(texts)
                 done = []
                 for k, head, ids in zip(keys, heads, encoder.encode(texts)):
-                    done += packer.take(k, head + ids, len(head) // 4)
+                    done += packer.take(k, head + ids + end, len(head) // 4)
                 if done:
                     yield batch_of(done)
         if done := list(packer.finish()):
