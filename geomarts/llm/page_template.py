@@ -8,7 +8,7 @@ found on nearly every page are template. The elements among them nest by their
 paths, and what the template leaves open is the page's own content. The innermost
 template element that holds most of a host's free text is the slot of its articles.
 Text that itself belongs to the template, such as a repeated notice, is left out
-where a page has no article element to go by.
+where a page has neither an article element nor such a slot.
 """
 
 from __future__ import annotations
@@ -149,8 +149,10 @@ def main_text(page: str | None, slot: str | None, fixed: set[str]) -> str:
     if any(b[3] for b in found):
         return "\n\n".join(b[0] for b in found if b[3])
     steps = tuple(slot.split(">")) if slot else ()
-    inside = [b for b in found if b[1][: len(steps)] == steps] or found
-    return "\n\n".join(b[0] for b in inside if text_mark(b[0]) not in fixed)
+    inside = [b for b in found if b[1][: len(steps)] == steps]
+    if inside and not steps[-1:] in ((), ("html",), ("body",)):
+        return "\n\n".join(b[0] for b in inside)
+    return "\n\n".join(b[0] for b in found if text_mark(b[0]) not in fixed)
 
 
 def templates(pages: DataFrame, key: str, url: str, page: str) -> DataFrame:
