@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def parse_decimal_comma(text) -> Column:
     """Turn ``"-33,865"`` (or ``"-33.865"``) into -33.865; junk becomes NULL.
 
-    Surrounding white space is dropped and one decimal comma becomes a point.
-    ``try_cast`` never fails the job on text such as ``n/a`` or ``-``.
+    Surrounding white space is dropped and one decimal comma becomes a point. Only
+    plain decimal numbers count, with an exponent or not; ``try_cast`` alone would
+    also read ``12f`` and ``0x1p3``.
     """
     c = F.col(text) if isinstance(text, str) else text
     cleaned = F.regexp_replace(F.trim(c.cast("string")), ",", ".")
-    value = cleaned.try_cast("double")
-    # try_cast accepts "NaN" and "Infinity"; they are not coordinates.
-    return F.when(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(None).cast("double")).otherwise(value)
+    value = F.when(F.regexp_like(cleaned, F.lit(NUMBER)), cleaned).try_cast("double")
+    # An exponent may be too large.
+    return F.when(F.abs(value) < float("inf"), value)

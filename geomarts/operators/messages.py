@@ -74,17 +74,19 @@ def closest_city_messages(events: DataFrame, cities: DataFrame, require_sender:
     Columns: message_id, message_ts, user_id, event_lat, event_lon, city,
     city_lat, city_lon, distance_km, date, timezone. The city is chosen per
     row before deduplication (no shuffle); a repeated id keeps the copy with
-    the latest date, then latest message_ts, then smaller distance.
+    the latest date, then latest message_ts, then smaller distance. With
+    ``require_sender``, copies equal in date and time go to the smaller city and
+    position instead, the order in which a sender's messages are read.
     """
     located = nearest_zone(located_messages(events, require_sender), cities, lat="event_lat", lon="event_lon")
     key = sort_key(
         desc_date("date"),
         desc_ts("message_ts"),
-        asc("distance_km"),
+        *([] if require_sender else [asc("distance_km")]),
         asc("city"),
-        asc("user_id"),
         asc("event_lat"),
         asc("event_lon"),
+        asc("user_id"),
     )
     out = one_copy_per_id(located, key)
     return out.select(

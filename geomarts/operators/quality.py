@@ -25,6 +25,9 @@ def _fingerprint(cols: list[str]) -> list:
     for c in cols:
         # Adding 0.0 turns -0.0 into 0.0, which compare equal but hash apart.
         v = F.col(c) + F.lit(0.0) if c in ("lat", "lon") else F.col(c)
+        if c == "event_tags" or c == "tags":
+            # Hashes pass over NULL elements, so [] and [NULL] need a text that shows them.
+            v = F.to_json(F.struct(v.alias("t")))
         parts += [v, F.col(c).isNull()]
     return [F.xxhash64(*parts).alias("fp1"), F.hash(*parts).alias("fp2")]
 

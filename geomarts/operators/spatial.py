@@ -2,37 +2,31 @@
 
 Design for scale:
 
-* The city dictionary is a dimension of checked size. It travels to the tasks
-  once, as a scalar subquery holding one sorted array, and every event picks
-  its nearest centre with ``array_min`` over that array. No event row is
-  shuffled, and no join is planned for it.
+* Each cell of a fixed globe grid lists the cities that can be nearest to some
+  point in it. The lists come from the dictionary alone and travel to the tasks
+  once, as a scalar subquery; an event looks up its cell and compares the few
+  cities listed there. No event row is shuffled, whatever the dictionary's size.
 * Pairs within a radius use a 3-D grid of cells of the radius' size and an
   equi-join on the cell, so the work grows with the pairs that are close,
   not with all pairs. Cells holding many points are split into salted
   sub-cells so that one crowded place is spread over many tasks.
-* Time-zone areas are tested by the even-odd rule with array functions over
-  a bounding-box-filtered array of rings.
+* Time-zone areas are cut into latitude bands; a point meets only the edges of
+  its own band, by the even-odd rule.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import haversine_km, unit_xyz_km
+from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz_km
 from geomarts.sources.zones import candidate_cities
 
-# Largest city dictionary compiled into one generated expression.
-MAX_INLINE_ZONES = 256
-
-# Largest city dictionary handled as one in-task array. At this size the
-# per-event scan of the array is still cheaper than shuffling the events.
-MAX_ARRAY_ZONES = 20_000
+# Sides, in degrees, of the nested globe grid on which candidate cities are listed.
+CELL_DEGREES = (45.0, 15.0, 5.0, 2.5)
 
-# Largest total of polygon vertices handled as one in-task array.
-MAX_ARRAY_VERTICES = 200_000
+# Height, in degrees, of the latitude bands that time-zone areas are cut into.
+BAND_DEGREES = 0.5
 
 # A grid cell with more points than this is split into salted sub-cells.
 HOT_CELL_POINTS = 50_000
@@ -42,66 +36,74 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def _check_size(df: DataFrame, limit: int, what: str) -> int:
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows, more than the {limit} this operator holds in memory")
-    return n
+def zone_array(cities: DataFrame) -> Column:
+    """All candidate cities as one array sorted by name, evaluated once per query.
+
+    Elements are ``struct(city, city_lat, city_lon, timezone)``.
+    """
+    return _zones(cities).scalar()
+
+
+def _zones(cities: DataFrame) -> DataFrame:
+    return candidate_cities(cities).select(F.array_sort(F.collect_list(F.struct("city", "city_lat", "city_lon", "timezone"))).alias("zones"))
+
+
+def _cell(lat: Column, lon: Column, side: float) -> Column:
+    """Number of the grid cell, from 0, that holds a position; the poles belong to the outer rows."""
+    rows, columns = round(180 / side), round(360 / side)
+    row = F.least(F.greatest(F.floor((lat + 90.0) / side), F.lit(0)), F.lit(rows - 1))
+    return row * columns + F.least(F.floor(F.pmod(lon + 180.0, F.lit(360.0)) / side), F.lit(columns - 1))
 
 
-def zone_array(cities: DataFrame, checked: bool = True) -> Column:
-    """All candidate cities as one sorted array, evaluated once per query.
+def _can_be_nearest(cell: Column, near: Column, side: float) -> Column:
+    """Of the cities ``near``, those that are nearest to some point of the cell.
 
-    Elements are ``struct(city, city_lat, city_lon, timezone)``. The size of
-    the dictionary is checked first, since every task holds the array.
+    A point is at most ``reach`` from the cell's centre, so its nearest city is at
+    most twice that farther from the centre than the city nearest to the centre.
     """
-    cand = candidate_cities(cities)
-    if checked:
-        _check_size(cand, MAX_ARRAY_ZONES, "city dictionary")
-    arr = F.array_sort(F.collect_list(F.struct("city", "city_lat", "city_lon", "timezone")))
-    return cand.select(arr.alias("zones")).scalar()
-
-
-def _ranked_zones(lat: Column, lon: Column, zones: Column) -> Column:
-    return F.transform(
-        zones,
-        lambda z: F.struct(
-            haversine_km(lat, lon, z["city_lat"], z["city_lon"]).alias("distance_km"),
-            z["city"].alias("city"),
-            z["city_lat"].alias("city_lat"),
-            z["city_lon"].alias("city_lon"),
-            z["timezone"].alias("timezone"),
-        ),
-    )
+    columns = round(360 / side)
+    lat = F.floor(cell / columns) * side + (side / 2 - 90.0)
+    lon = F.pmod(cell, F.lit(columns)) * side + (side / 2 - 180.0)
+    # Along the centre's parallel, then along a meridian; the small excess covers rounding.
+    reach = F.radians(F.lit(side / 2)) * (1 + F.cos(F.radians(lat))) * EARTH_RADIUS_KM * 1.000001 + 0.001
+    measured = F.transform(near, lambda z: F.struct(haversine_km(lat, lon, z["lat"], z["lon"]).alias("km"), z.alias("z")))
 
+    def keep(cities: Column) -> Column:
+        least = F.array_min(F.transform(cities, lambda m: m["km"]))
+        return _once(least, lambda km: F.transform(F.filter(cities, lambda m: m["km"] <= km + 2 * reach), lambda m: m["z"]))
 
-def _inline_zones(cities: DataFrame) -> list | None:
-    """The candidate cities as rows, sorted by name, if there are few enough to inline."""
-    rows = (
-        candidate_cities(cities)
-        .select("city", "city_lat", "city_lon", "timezone")
-        .limit(MAX_INLINE_ZONES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_INLINE_ZONES:
-        return None
-    return sorted(rows, key=lambda r: (r["city"] is None, r["city"] or ""))
+    return _once(measured, keep)
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, also where a lambda inside reads it for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _candidate_terms(sin_phi: Column, cos_phi: Column, sin_lam: Column, cos_lam: Column, zones: list) -> list[Column]:
-    """``h = 1 - cos(central angle)`` to each known centre; it grows with the distance.
+def candidate_grid(cities: DataFrame) -> Column:
+    """For each cell of the finest grid, the cities that can be nearest there, as ``struct(lat, lon, i)``.
 
-    Expanded as ``1 - sin(p)sin(p_i) - cos(p)cos(p_i)cos(l - l_i)`` over the
-    point's sines and cosines (computed once per row) and the centre's
-    (constants), so each candidate costs a few multiply-adds on doubles.
+    ``i`` is the place, from 1, in ``zone_array``. Coarse cells hand their lists down
+    to the cells inside them.
     """
-    terms = []
-    for z in zones:
-        p2, l2 = math.radians(float(z["city_lat"])), math.radians(float(z["city_lon"]))
-        sp, cp, sl, cl = math.sin(p2), math.cos(p2), math.sin(l2), math.cos(l2)
-        cos_dlam = cos_lam * F.lit(cl) + sin_lam * F.lit(sl)
-        terms.append(F.lit(1.0) - sin_phi * F.lit(sp) - cos_phi * F.lit(cp) * cos_dlam)
-    return terms
+    numbered = F.transform("zones", lambda z, i: F.struct(z["city_lat"].alias("lat"), z["city_lon"].alias("lon"), (i + 1).alias("i")))
+    grid = _zones(cities).select(numbered.alias("near"), F.lit(0).cast("long").alias("cell"))
+    outer = 360.0
+    for side in CELL_DEGREES:
+        # The first step opens the whole globe, the others the square of cells inside each cell.
+        across, inside = round(360 / side), round(outer / side)
+        down = round(180 / side) if outer == 360.0 else inside
+        wide = round(360 / outer)
+        corner = F.floor(F.col("cell") / wide) * down * across + F.pmod("cell", F.lit(wide)) * inside
+        place = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(down * inside - 1).cast("long")))
+        grid = grid.select("near", corner.alias("corner"), place.alias("place"))
+        grid = grid.select("near", (F.col("corner") + F.floor(F.col("place") / inside) * across + F.pmod("place", F.lit(inside))).alias("cell"))
+        grid = grid.select("cell", _can_be_nearest(F.col("cell"), F.col("near"), side).alias("near"))
+        if outer == 360.0:
+            grid = grid.repartition(down * across, "cell")  # the rest of a large dictionary's work in parallel
+        outer = side
+    listed = F.array_sort(F.collect_list(F.struct("cell", "near")))
+    return grid.select(F.transform(listed, lambda c: c["near"]).alias("grid")).scalar()
 
 
 def nearest_zone(
@@ -118,44 +120,17 @@ def nearest_zone(
     city name in binary order. A point with a NULL coordinate gets NULLs;
     cities without coordinates are never chosen. Rows are neither dropped
     nor repeated, and no event row is shuffled.
-
-    A dictionary of up to MAX_INLINE_ZONES cities (the usual case: it is a
-    curated list) is read once on the driver and becomes a generated
-    expression; a larger one, up to MAX_ARRAY_ZONES, travels as a scalar
-    subquery array scanned per event.
     """
     la, lo = F.col(lat), F.col(lon)
-    names = {"city": "city", "city_lat": "city_lat", "city_lon": "city_lon", "timezone": "timezone", "distance_km": "distance_km"}
-    names.update(out or {})
-    tmp = "__nearest"
-    zones = _inline_zones(cities)
-    if zones is not None and zones:
-        # least(struct(h_i, i)) gives the nearest centre's index; centres are
-        # sorted by name, so equal distances go to the smaller name. Each
-        # term appears once, so the plan grows linearly with the dictionary.
-        rad = {"__sp": F.sin(F.radians(la)), "__cp": F.cos(F.radians(la)), "__sl": F.sin(F.radians(lo)), "__cl": F.cos(F.radians(lo))}
-        terms = _candidate_terms(F.col("__sp"), F.col("__cp"), F.col("__sl"), F.col("__cl"), zones)
-        ranked = [F.struct(t.alias("h"), F.lit(i + 1).alias("i")) for i, t in enumerate(terms)]
-        best = ranked[0] if len(ranked) == 1 else F.least(*ranked)
-        df = points.withColumns(rad).withColumn("__i", F.when(la.isNotNull() & lo.isNotNull(), best["i"])).drop(*rad)
-        pick = {
-            "city": F.array(*[F.lit(z["city"]) for z in zones]),
-            "city_lat": F.array(*[F.lit(float(z["city_lat"])) for z in zones]),
-            "city_lon": F.array(*[F.lit(float(z["city_lon"])) for z in zones]),
-            "timezone": F.array(*[F.lit(z["timezone"]).cast("string") for z in zones]),
-        }
-        # element_at on a literal array returns its last element for a NULL
-        # index, so the NULL case is spelled out.
-        idx = F.col("__i")
-        df = df.withColumns({names[k]: F.when(idx.isNotNull(), F.element_at(arr, idx)) for k, arr in pick.items()})
-        df = df.withColumn(names["distance_km"], haversine_km(la, lo, F.col(names["city_lat"]), F.col(names["city_lon"])))
-        return df.drop("__i")
-    # Subqueries may not sit inside higher-order functions, so the array is
-    # projected first and the lambda reads it as a column.
-    arr = "__zones"
-    best = F.when(la.isNotNull() & lo.isNotNull(), F.array_min(_ranked_zones(la, lo, F.col(arr))))
-    df = points.withColumn(arr, zone_array(cities)).withColumn(tmp, best)
-    return df.withColumns({names[k]: F.col(f"{tmp}.{k}") for k in names}).drop(tmp, arr)
+    names = {"city": "city", "city_lat": "city_lat", "city_lon": "city_lon", "timezone": "timezone"} | (out or {})
+    distance = names.pop("distance_km", "distance_km")
+    located = la.isNotNull() & lo.isNotNull()
+    near = F.when(located, F.get(candidate_grid(cities), _cell(la, lo, CELL_DEGREES[-1]).cast("int")))
+    # Cities are numbered by name, so the smallest struct also settles equal distances.
+    best = F.array_min(F.transform(F.col("__near"), lambda z: F.struct(haversine_km(la, lo, z["lat"], z["lon"]).alias("km"), z["i"].alias("i"))))
+    df = points.withColumn("__near", near).withColumn("__best", best)
+    df = df.withColumn("__zone", F.when(F.col("__best").isNotNull(), F.get(zone_array(cities), F.col("__best.i") - 1)))
+    return df.withColumns({names[k]: F.col(f"__zone.{k}") for k in names} | {distance: F.col("__best.km")}).drop("__near", "__best", "__zone")
 
 
 def zone_distances(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
@@ -268,54 +243,49 @@ def pairs_within_radius(
     return joined.select(*cols).where(F.col("distance_km") <= F.lit(r))
 
 
-def ring_array(shapes: DataFrame, checked: bool = True) -> Column:
-    """All rings with their bounding boxes as one sorted array (scalar subquery)."""
-    if checked:
-        total = shapes.select(F.sum(F.size("ring")).alias("n")).first()["n"] or 0
-        if total > MAX_ARRAY_VERTICES:
-            raise ValueError(f"time-zone areas have {total} vertices, more than {MAX_ARRAY_VERTICES}")
-    lats = F.transform("ring", lambda v: v["lat"])
-    lons = F.transform("ring", lambda v: v["lon"])
-    rings = shapes.where(F.col("timezone").isNotNull() & (F.size("ring") >= 3)).select(
-        F.struct(
-            F.col("timezone").alias("timezone"),
-            F.array_min(lats).alias("min_lat"),
-            F.array_max(lats).alias("max_lat"),
-            F.array_min(lons).alias("min_lon"),
-            F.array_max(lons).alias("max_lon"),
-            F.col("ring").alias("ring"),
-        ).alias("r")
+def area_bands(shapes: DataFrame) -> Column:
+    """For each latitude band, the areas that reach into it with their edges there.
+
+    Elements are ``struct(timezone, edges)``, one per ring, each edge a
+    ``struct(x1, y1, x2, y2)``; rings with fewer than three vertices are left out.
+    """
+    rings = shapes.where(F.col("timezone").isNotNull() & (F.size("ring") >= 3)).select("timezone", "ring", F.monotonically_increasing_id().alias("ring_no"))
+    edge = F.transform(
+        "ring",
+        lambda a, i: F.struct(
+            a["lon"].alias("x1"), a["lat"].alias("y1"),
+            F.get(F.col("ring"), F.pmod(i + 1, F.size("ring")))["lon"].alias("x2"), F.get(F.col("ring"), F.pmod(i + 1, F.size("ring")))["lat"].alias("y2"),
+        ),
     )
-    return rings.select(F.array_sort(F.collect_list("r")).alias("rings")).scalar()
+    edges = rings.select("timezone", "ring_no", F.explode(edge).alias("e"))
+    banded = edges.select("*", F.explode(F.sequence(_band(F.least("e.y1", "e.y2")), _band(F.greatest("e.y1", "e.y2")))).alias("band"))
+    by_ring = banded.groupBy("band", "ring_no", "timezone").agg(F.collect_list("e").alias("edges"))
+    by_band = by_ring.groupBy("band").agg(F.collect_list(F.struct("timezone", "edges")).alias("areas"))
+    every = shapes.sparkSession.range(round(180 / BAND_DEGREES)).select(F.col("id").cast("int").alias("band"))
+    listed = F.array_sort(F.collect_list(F.struct("band", F.coalesce("areas", F.array()).alias("areas"))))
+    return every.join(by_band, "band", "left").select(F.transform(listed, lambda b: b["areas"]).alias("bands")).scalar()
 
 
-def _inside(ring: Column, x: Column, y: Column) -> Column:
-    """Even-odd test of point (x=lon, y=lat) against a closed ring of vertices."""
-    n = F.size(ring)
+def _band(lat: Column) -> Column:
+    last = round(180 / BAND_DEGREES) - 1
+    return F.least(F.greatest(F.floor((lat + 90.0) / BAND_DEGREES).cast("int"), F.lit(0)), F.lit(last))
 
-    def crossing(acc, i):
-        a = F.element_at(ring, i + 1)
-        b = F.element_at(ring, F.pmod(i + 1, n) + 1)
-        xi, yi, xj, yj = a["lon"], a["lat"], b["lon"], b["lat"]
-        straddles = (yi > y) != (yj > y)
-        # Only evaluated when the edge straddles y, so yj != yi there.
-        x_cross = (xj - xi) * (y - yi) / F.when(yj != yi, yj - yi) + xi
-        return acc + F.when(straddles & (x < x_cross), 1).otherwise(0)
 
-    return F.pmod(F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), crossing), F.lit(2)) == 1
+def _inside(edges: Column, x: Column, y: Column) -> Column:
+    """Even-odd test of point (x=lon, y=lat) against a ring's edges at its latitude."""
 
+    def crosses(e: Column) -> Column:
+        straddles = (e["y1"] > y) != (e["y2"] > y)
+        # Only evaluated when the edge straddles y, so its ends differ there.
+        at = (e["x2"] - e["x1"]) * (y - e["y1"]) / F.when(e["y2"] != e["y1"], e["y2"] - e["y1"]) + e["x1"]
+        return straddles & (x < at)
 
-def timezone_of(lat, lon, rings: Column) -> Column:
-    """Zone whose ring contains the point; smallest name on overlap; else NULL."""
-    la, lo = _c(lat), _c(lon)
-    hits = F.filter(
-        rings,
-        lambda r: (la >= r["min_lat"]) & (la <= r["max_lat"]) & (lo >= r["min_lon"]) & (lo <= r["max_lon"]) & _inside(r["ring"], lo, la),
-    )
-    return F.when(la.isNotNull() & lo.isNotNull(), F.array_min(F.transform(hits, lambda r: r["timezone"])))
+    return F.size(F.filter(edges, crosses)) % 2 == 1
 
 
 def assign_timezone(points: DataFrame, shapes: DataFrame, lat: str = "lat", lon: str = "lon", out: str = "timezone") -> DataFrame:
-    """Attach the time zone whose area contains each point (NULL if none)."""
-    arr = "__rings"
-    return points.withColumn(arr, ring_array(shapes)).withColumn(out, timezone_of(lat, lon, F.col(arr))).drop(arr)
+    """Attach the time zone whose area contains each point: the smallest name on overlap, NULL if none."""
+    la, lo = F.col(lat), F.col(lon)
+    df = points.withColumn("__areas", F.when(la.isNotNull() & lo.isNotNull(), F.get(area_bands(shapes), _band(la))))
+    hits = F.filter("__areas", lambda r: _inside(r["edges"], lo, la))
+    return df.withColumn(out, F.array_min(F.transform(hits, lambda r: r["timezone"]))).drop("__areas")

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.ids import actor_id
 from geomarts.functions.time import local_time
 from geomarts.operators import periods, social, timeline
-from geomarts.operators.messages import closest_city_messages, located_messages
-from geomarts.operators.spatial import nearest_zone
+from geomarts.operators.messages import closest_city_messages
 from geomarts.sources.events import PAYLOAD_SCHEMA
 
 
@@ -40,13 +39,8 @@ def user_last_city(located: DataFrame) -> DataFrame:
 
 
 def current_cities(events: DataFrame, cities: DataFrame) -> DataFrame:
-    """user_last_city straight from the log.
-
-    The latest message is chosen among all located rows of a sender; copies
-    of one id fall to the same order (date, send time, id, then city and
-    position), so no deduplication pass is needed before it.
-    """
-    return timeline.latest_location(nearest_zone(located_messages(events, require_sender=True), cities, lat="event_lat", lon="event_lon"))
+    """user_last_city straight from the log."""
+    return timeline.latest_location(sender_messages(events, cities))
 
 
 def user_activity(located: DataFrame, latest: DataFrame, min_days: int = 10) -> DataFrame:

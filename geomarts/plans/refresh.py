@@ -1,9 +1,9 @@
 """The daily refresh: build and write all six datasets for one date range.
 
-Order follows the dependencies: ``events_closest_city`` is written first and
-read back as the input of ``user_last_city``, which is written and read
+Located messages with a sender are written once to the work folder; the current
+city and the user mart both read them, and so agree. ``user_last_city`` is read
 back as the input of the rest. Reading written tables cuts the lineage, so
-a lost executor costs a recomputation from the last written dataset, not
+a lost executor costs a recomputation from the last written table, not
 from the raw log. Every dataset is replaced in full, so a rerun with the
 same parameters, also after a stop part-way, leaves the same six datasets.
 """
@@ -11,12 +11,11 @@ same parameters, also after a stop part-way, leaves the same six datasets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geomarts.operators.quality import validate_zone_dictionary
 from geomarts.plans import marts, tables
 from geomarts.sources.events import in_date_range
-from geomarts.sources.sinks import fresh_path, write_dataset
+from geomarts.sources.sinks import fresh_path, work_root, write_dataset
 
 DATASETS = (
     "events_closest_city",
@@ -49,10 +48,10 @@ def build_marts(
         return f"{root}/{name}"
 
     write_dataset(marts.events_closest_city(ev, cities), path("events_closest_city"))
-    located = spark.read.parquet(path("events_closest_city"))
-    write_dataset(marts.current_cities(ev, cities), path("user_last_city"))
+    work_root(spark)
+    senders = marts.sender_messages(ev, cities).checkpoint()
+    write_dataset(marts.user_last_city(senders), path("user_last_city"))
     latest = spark.read.parquet(path("user_last_city"))
-    senders = located.where(F.col("user_id").isNotNull())
     write_dataset(marts.user_activity(senders, latest, min_days), path("user_activity"))
     write_dataset(marts.events_geo_full(ev, latest), path("events_geo_full"))
     write_dataset(marts.geo_zones(ev, latest), path("geo_zones"))
@@ -61,12 +60,15 @@ def build_marts(
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 
-def refresh_marts(spark: SparkSession, data_dir: str, start=None, end=None, as_of=None) -> DataFrame:
-    """Refresh the marts from a data folder into a new folder under the work root."""
+def refresh_marts(spark: SparkSession, data_dir: str, start=None, end=None, as_of=None, out: str | None = None) -> DataFrame:
+    """Refresh the marts from a data folder into ``out``, replacing the datasets there.
+
+    Without ``out`` they go to a new folder under the work root, for a trial run.
+    """
     return build_marts(
         tables.events(spark, data_dir),
         tables.cities(spark, data_dir),
-        fresh_path(spark, "marts"),
+        out or fresh_path(spark, "marts"),
         start=start,
         end=end,
         as_of=as_of,

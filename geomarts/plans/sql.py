@@ -37,6 +37,7 @@ CANDIDATES = "cand AS (SELECT city, city_lat, city_lon, timezone FROM cities WHE
 
 def located_cte(require_sender: bool) -> str:
     sender = " AND event.message_from IS NOT NULL" if require_sender else ""
+    closer = "" if require_sender else "distance_km, "
     return f"""loc AS (
   SELECT row_number() OVER () AS rid, event.message_id AS message_id, event.message_from AS user_id,
          event.message_ts AS message_ts, lat AS event_lat, lon AS event_lon, date
@@ -52,7 +53,7 @@ near AS (
 ecc AS (
   (SELECT * EXCLUDE (rid) FROM near WHERE message_id IS NOT NULL
    QUALIFY row_number() OVER (PARTITION BY message_id
-     ORDER BY date DESC NULLS LAST, message_ts DESC NULLS LAST, distance_km, city, user_id, event_lat, event_lon) = 1)
+     ORDER BY date DESC NULLS LAST, message_ts DESC NULLS LAST, {closer}city, event_lat, event_lon, user_id) = 1)
   UNION ALL
   (SELECT * EXCLUDE (rid) FROM near WHERE message_id IS NULL)
 )"""
@@ -67,7 +68,7 @@ SENDER_CLOSEST_CITY_CTES = CANDIDATES + ",\n" + located_cte(True)
 # Each sender's latest located message (CTE ulc), after SENDER_CLOSEST_CITY_CTES.
 LAST_CITY_CTE = """ulc AS (
   SELECT user_id, city AS act_city, date, message_ts, timezone, event_lat AS user_lat, event_lon AS user_lon
-  FROM near WHERE user_id IS NOT NULL
+  FROM ecc WHERE user_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY user_id
     ORDER BY date DESC NULLS LAST, message_ts DESC NULLS LAST, message_id DESC NULLS LAST, city, event_lat, event_lon) = 1
 )"""

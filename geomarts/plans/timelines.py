@@ -10,6 +10,7 @@ from geomarts.functions.time import calendar_month, calendar_year, iso_week, iso
 from geomarts.operators import timeline
 from geomarts.operators.messages import located_messages, one_copy_per_id
 from geomarts.plans import marts, sql, tables
+from geomarts.sources.sinks import work_root
 
 
 def _senders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,10 @@ def _senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_mart(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:
     """Daily user mart: current city, home city, route and local time of the latest message."""
     ev, cities = tables.events(spark, data_dir), tables.cities(spark, data_dir)
-    return marts.user_activity(marts.sender_messages(ev, cities), marts.current_cities(ev, cities), min_days)
+    # Written once: current city, home city and route all read it, and so agree.
+    work_root(spark)
+    located = marts.sender_messages(ev, cities).checkpoint()
+    return marts.user_activity(located, marts.user_last_city(located), min_days)
 
 
 def user_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def users_away_from_home(spark: SparkSession, data_dir: str, min_days: int = 10)
     """Users whose current city differs from their home city."""
     ev, cities = tables.events(spark, data_dir), tables.cities(spark, data_dir)
     located = marts.sender_messages(ev, cities)
-    latest = marts.current_cities(ev, cities)
+    latest = marts.user_last_city(located)
     homes = timeline.home_city(timeline.city_runs(timeline.user_city_days(located)), min_days)
     return latest.join(homes, "user_id").where(F.col("act_city") != F.col("home_city")).select(
         "user_id",
@@ -122,15 +126,15 @@ def city_weekly_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_senders_per_city_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly senders per city estimated with HyperLogLog++ (1% relative error).
+    """Weekly senders per city estimated with theta sketches.
 
-    Sketches merge on the map side, so the cost per week is the sketch, not
-    the set of senders. Small counts come out exact in practice because the
-    sketch's linear-counting range covers them.
+    Sketches merge on the map side, so the cost per week is the sketch, not the
+    set of senders. A sketch holds 4096 hashes and is exact below that; beyond,
+    its standard error is under 2%.
     """
     return _senders(spark, data_dir).groupBy(
         "city", iso_week_year("date").alias("iso_year"), iso_week("date").alias("week")
-    ).agg(F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("user_id", 0.01).alias("senders"))
+    ).agg(F.count(F.lit(1)).alias("messages"), F.theta_sketch_estimate(F.theta_sketch_agg("user_id", 12)).alias("senders"))
 
 
 def local_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:

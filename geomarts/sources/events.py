@@ -113,11 +113,12 @@ def write_event_layer(events: DataFrame, path: str) -> None:
     """Load the working event layer partitioned by day.
 
     Only the days present in ``events`` are replaced (dynamic partition
-    overwrite), so rewriting one day leaves the others untouched.
+    overwrite), so rewriting one day leaves the others untouched. Rows are
+    dealt by day, and a day too large for one task is split.
     """
     (
         conform_events(events)
-        .repartition("date")
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

@@ -79,3 +79,27 @@ def test_point_in_polygon(spark):
     )
     got = {r.k: r.timezone for r in assign_timezone(pts, shapes).collect()}
     assert got == {1: "Zone/B", 2: "Zone/A", 3: None, 4: None, 5: None, 6: "Zone/C"}
+
+
+@pytest.mark.parametrize("count", [1, 36, 256, 30_000])
+def test_nearest_city_equals_brute_force(spark, count):
+    rnd = random.Random(count)
+    places = [(90.0, 0.0), (-90.0, 10.0), (10.0, 180.0), (10.0, -180.0), (0.0, 5.0), (0.0, -5.0)]
+    places += [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) if i % 2 else (rnd.gauss(-33, 0.5), rnd.gauss(151, 0.5)) for i in range(count)]
+    cities = [(i, f"c{(i * 7919) % 100_003:06d}", la, lo, "UTC") for i, (la, lo) in enumerate(places[-count:] if count < 6 else places[:count])]
+    points = [(0.0, 0.0), (90.0, 33.0), (-90.0, -170.0), (10.0, 179.999), (10.0, -179.999), (-45.0, 45.0), (1.8, 9.0)]
+    points += [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(15)] + [(rnd.gauss(-33, 1), rnd.gauss(151, 1)) for _ in range(15)]
+    rows = [(i, *p) for i, p in enumerate(points)] + [(-1, None, 3.0)]
+    dictionary = spark.createDataFrame([*cities, (-1, "a", None, 1.0, None)], "id long, city string, city_lat double, city_lon double, timezone string")
+    found = nearest_zone(spark.createDataFrame(rows, "k long, lat double, lon double"), dictionary)
+    got = {r.k: (r.city, r.distance_km) for r in found.where("distance_km >= 0 OR k = -1").collect()}
+    assert got.pop(-1) == (None, None) and len(got) == len(points)
+    for k, point in enumerate(points):
+        best = min(_py_dist(point, c[2:4]) for c in cities)
+        own = [c[1] for c in cities if c[1] == got[k][0]]
+        assert own and got[k][1] == pytest.approx(best, abs=1e-6)
+
+
+def test_equal_distances_go_to_the_smaller_name(spark):
+    dictionary = spark.createDataFrame([(1, "b", 0.0, 5.0, "UTC"), (2, "a", 0.0, -5.0, "UTC")], "id long, city string, city_lat double, city_lon double, timezone string")
+    assert nearest_zone(spark.createDataFrame([(0.0, 0.0)], "lat double, lon double"), dictionary).first()["city"] == "a"
