@@ -7,7 +7,7 @@ from geomarts.llm import host_reputation, page_template, posting_search, segment
 
 PAGE = (
     "<html><head><title>T</title><script>a<b</script></head><body><header>Site</header><nav><a href=x>Menu</a></nav>"
-    "<div id='content'><h1>Head {0}</h1><p>One <b>two</b>  three &amp; {0}<br>four<p>Five</div>"
+    "<div id='content'><h1>Head {0}</h1><p>One long line that fills most of the page with its own words <b>two</b>  three &amp; {0}<br>four<p>Five</div>"
     "<div class='cookie-notice'>Cookies</div><p>All rights reserved</p><footer>End</footer></body></html>"
 )
 
@@ -16,7 +16,7 @@ def test_page_text_without_an_article_element(spark):
     pages = [(i, f"http://a.org/{i}", PAGE.format(i), "x") for i in range(12)] + [(90, None, None, "x"), (91, "odd", "", "x"), (92, "http://b.org", "plain < text", "x")]
     rows = spark.createDataFrame(pages, "page_id long, url string, html string, host string")
     found = {r.page_id: r.text for r in page_template.extract_articles(rows, "page_id", "url", "html").collect()}
-    assert all(found[i] == f"Head {i}\n\nOne two three & {i} four\n\nFive" for i in range(12))
+    assert all(found[i] == f"Head {i}\n\nOne long line that fills most of the page with its own words two three & {i} four\n\nFive" for i in range(12))
     assert (found[90], found[91], found[92]) == ("", "", "plain < text")
 
 
