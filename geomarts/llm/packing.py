@@ -101,7 +101,7 @@ class Packer:
     """
 
     #: Examples that wait for a place before sequences are filled.
-    WAITING = 2048
+    WAITING = 512
 
     def __init__(self, limits: Limits, task: int):
         self.limits, self.sequence = limits, task << 32
