@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from geomarts.llm.words import WordTable, chunks, split_words
 
-#: Classes; the last is the end of a text.
+#: Classes, a power of two; the last is the end of a text.
 CLASSES = 32
 #: Rows of the weight table, and parts in which tasks hand it over.
 BUCKETS, PARTS = 1 << 15, 128
@@ -92,13 +92,35 @@ class Reader:
         return np.stack(columns, axis=1)
 
 
-def class_log_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural log probability of every class for each row of features."""
-    scores = np.broadcast_to(bias, (len(features), CLASSES)).copy()
-    for column in features.T:
-        scores += weights[column]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def class_scores(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Score of every class for each row of features, the highest being 0."""
+    scores = weights.take(features[:, 0], axis=0) + bias
+    for column in features.T[1:]:
+        scores += weights.take(column, axis=0)
+    highest = scores
+    while highest.shape[1] > 1:  # halves against each other: much faster than max() along short rows
+        half = highest.shape[1] // 2
+        highest = np.maximum(highest[:, :half], highest[:, half:])
+    scores -= highest
+    return scores
+
+
+def class_log_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural log probability of one class for each row of features."""
+    scores = class_scores(weights, bias, features)
+    chosen = scores[np.arange(len(classes)), classes]
+    return chosen - np.log(np.exp(scores) @ np.ones(CLASSES, scores.dtype))
+
+
+def sums_of_groups(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum of each run of rows; runs of one row, the most common, are only copied."""
+    sums = rows.take(starts, axis=0)
+    longer = sizes > 1
+    if longer.any():
+        inside = np.repeat(longer, sizes)
+        ends = np.cumsum(sizes[longer])
+        sums[longer] = np.add.reduceat(rows[inside], ends - sizes[longer], axis=0)
+    return sums
 
 
 class Trainer:
@@ -111,16 +133,20 @@ class Trainer:
         self.met = np.zeros(BUCKETS, "f4")
 
     def step(self, features: np.ndarray, classes: np.ndarray) -> None:
-        error = np.exp(class_log_probabilities(self.weights, self.bias, features))
+        error = np.exp(class_scores(self.weights, self.bias, features))
+        error /= (error @ np.ones(CLASSES, error.dtype))[:, None]
         error[np.arange(len(classes)), classes] -= 1
         for column in features.T:
             order = np.argsort(column.astype(np.uint16), kind="stable")
             rows = column[order]
             starts = np.concatenate([[0], np.flatnonzero(rows[1:] != rows[:-1]) + 1])
-            rows, gradient = rows[starts], np.add.reduceat(error[order], starts, axis=0)
-            self.met[rows] += np.diff([*starts, len(order)])
-            self.slope[rows] += np.einsum("ij,ij->i", gradient, gradient)
-            self.weights[rows] -= (STEP / len(FEATURES)) * gradient / np.sqrt(self.slope[rows])[:, None]
+            rows, sizes = rows[starts], np.diff(starts, append=len(order))
+            gradient = sums_of_groups(error.take(order, axis=0), starts, sizes)
+            self.met[rows] += sizes
+            slope = self.slope[rows] + np.einsum("ij,ij->i", gradient, gradient)
+            self.slope[rows] = slope
+            gradient *= (STEP / len(FEATURES) / np.sqrt(slope))[:, None]
+            self.weights[rows] = self.weights.take(rows, axis=0) - gradient
 
 
 def count_words(rows: DataFrame, text: str) -> DataFrame:
@@ -223,7 +249,7 @@ def score_texts(rows: DataFrame, key: str, text: str, training: Column) -> DataF
                 chosen = np.empty(len(tokens))
                 for i in range(0, len(tokens), STEP_TOKENS):
                     part = slice(i, i + STEP_TOKENS)
-                    chosen[part] = class_log_probabilities(weights, bias, features[part])[np.arange(len(classes[part])), classes[part]]
+                    chosen[part] = class_log_probabilities(weights, bias, features[part], classes[part])
                 starts = np.cumsum(sizes) - sizes
                 factor = np.add.reduceat(chosen / np.log(10) - log_mass[classes], starts)
                 known = count >= 0
