@@ -199,24 +199,49 @@ def travel_history(msgs: DataFrame) -> DataFrame:
     )
 
 
-def daily_travel_km(msgs: DataFrame) -> DataFrame:
-    """Distance each sender covered per calendar day of message_ts.
+def legs(msgs: DataFrame) -> DataFrame:
+    """Messages with a send time, each with the sender's one before it (prev_...) and the km between them.
 
-    A leg joins two consecutive messages in (message_ts, message_id) order and
-    counts on the day of its later message; the first leg of a day may start
-    the day before. Messages without a send time are left out.
+    Messages follow one another by message_ts, then message_id. The first of a
+    sender has no predecessor and NULL km.
     """
-    timed = msgs.where(F.col("message_ts").isNotNull())
     prev = with_previous(
-        timed,
+        msgs.where(F.col("message_ts").isNotNull()),
         "user_id",
         ["message_ts", "message_id", "event_lat", "event_lon"],
         [minute_of("message_ts")],
-        ["event_lat", "event_lon"],
+        ["message_id", "message_ts", "event_lat", "event_lon"],
     )
-    leg = haversine_km(F.col("prev_event_lat"), F.col("prev_event_lon"), F.col("event_lat"), F.col("event_lon"))
+    return prev.withColumn("km", haversine_km("prev_event_lat", "prev_event_lon", "event_lat", "event_lon"))
+
+
+def daily_travel_km(msgs: DataFrame) -> DataFrame:
+    """Distance each sender covered per calendar day of message_ts.
+
+    A leg counts on the day of its later message; the first leg of a day may
+    start the day before. Messages without a send time are left out.
+    """
     return (
-        prev.withColumn("day", F.to_date("message_ts"))
-        .groupBy("user_id", "day")
-        .agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum(leg), F.lit(0.0)).alias("km"))
+        legs(msgs)
+        .groupBy("user_id", F.to_date("message_ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("km"), F.lit(0.0)).alias("km"))
+    )
+
+
+def impossible_legs(msgs: DataFrame, max_kmh: float, min_km: float) -> DataFrame:
+    """Legs longer than ``min_km`` that would need more than ``max_kmh``; with equal times only ``min_km`` decides."""
+    hours = F.timestamp_diff("MICROSECOND", F.col("prev_message_ts"), F.col("message_ts")) / F.lit(3.6e9)
+    return (
+        legs(msgs)
+        .withColumn("hours", hours)
+        .where((F.col("km") > min_km) & (F.col("km") > max_kmh * F.col("hours")))
+        .select(
+            "user_id",
+            F.col("prev_message_id").alias("from_message_id"),
+            F.col("message_id").alias("to_message_id"),
+            F.col("prev_message_ts").alias("from_ts"),
+            F.col("message_ts").alias("to_ts"),
+            "km",
+            "hours",
+        )
     )

@@ -102,13 +102,23 @@ def user_city_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def user_daily_travel_km(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance each user covered per day over consecutive located messages."""
+def _timed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located messages with a sender and a send time, one copy of each id."""
     msgs = located_messages(tables.events(spark, data_dir), require_sender=True).where(
         F.col("message_ts").isNotNull()
     )
     key = sort_key(desc_date("date"), desc_ts("message_ts"), asc("user_id"), asc("event_lat"), asc("event_lon"))
-    return timeline.daily_travel_km(one_copy_per_id(msgs, key))
+    return one_copy_per_id(msgs, key)
+
+
+def user_daily_travel_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance each user covered per day over consecutive located messages."""
+    return timeline.daily_travel_km(_timed_messages(spark, data_dir))
+
+
+def impossible_travel(spark: SparkSession, data_dir: str, max_kmh: float = 1000.0, min_km: float = 50.0) -> DataFrame:
+    """Consecutive messages of a user too far apart for the time between them: shared accounts and false positions."""
+    return timeline.impossible_legs(_timed_messages(spark, data_dir), max_kmh, min_km)
 
 
 def city_daily_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +208,7 @@ SELECT d.user_id, d.city, count(*) AS days, sum(d.messages) AS messages, min(d.d
        count(*) / any_value(a.active) AS share
 FROM days d JOIN act a USING (user_id) GROUP BY d.user_id, d.city"""
 
-USER_DAILY_TRAVEL_KM_SQL = f"""WITH m AS (
+_TIMED_CTES = """m AS (
   SELECT event.message_id AS message_id, event.message_from AS user_id, event.message_ts AS message_ts, lat, lon, date
   FROM geo_events
   WHERE event_type = 'message' AND lat IS NOT NULL AND lon IS NOT NULL
@@ -208,14 +218,23 @@ d AS (
   (SELECT * FROM m WHERE message_id IS NOT NULL
    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY date DESC, message_ts DESC, user_id, lat, lon) = 1)
   UNION ALL (SELECT * FROM m WHERE message_id IS NULL)
-),
+)"""
+
+_LEG_KM = sql.haversine("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon")
+_IN_ORDER = "WINDOW w AS (PARTITION BY user_id ORDER BY message_ts, message_id NULLS FIRST, lat, lon)"
+
+USER_DAILY_TRAVEL_KM_SQL = f"""WITH {_TIMED_CTES},
+legs AS (SELECT user_id, CAST(message_ts AS DATE) AS day, {_LEG_KM} AS km FROM d {_IN_ORDER})
+SELECT user_id, day, count(*) AS messages, coalesce(sum(km), 0.0) AS km FROM legs GROUP BY ALL"""
+
+IMPOSSIBLE_TRAVEL_SQL = f"""WITH {_TIMED_CTES},
 legs AS (
-  SELECT user_id, CAST(message_ts AS DATE) AS day,
-    {sql.haversine(
-        'lag(lat) OVER w', 'lag(lon) OVER w', 'lat', 'lon')} AS km
-  FROM d WINDOW w AS (PARTITION BY user_id ORDER BY message_ts, message_id NULLS FIRST, lat, lon)
+  SELECT user_id, lag(message_id) OVER w AS from_message_id, message_id AS to_message_id,
+    lag(message_ts) OVER w AS from_ts, message_ts AS to_ts, {_LEG_KM} AS km,
+    date_diff('microsecond', lag(message_ts) OVER w, message_ts) / 3.6e9 AS hours
+  FROM d {_IN_ORDER}
 )
-SELECT user_id, day, count(*) AS messages, coalesce(sum(km), 0.0) AS km FROM legs GROUP BY ALL"""
+SELECT * FROM legs WHERE km > 50 AND km > 1000 * hours"""
 
 CITY_DAILY_ACTIVE_SENDERS_SQL = f"""{_BASE}
 SELECT city, date, count(DISTINCT user_id) AS senders, count(*) AS messages FROM ecc GROUP BY ALL"""
