@@ -1,82 +1,67 @@
-"""Activity hotspots: dense grid cells of located messages joined into clusters.
+"""Activity hotspots: grid cells with far more messages than usual, joined into clusters.
 
-Messages are snapped to square cells of ``cell_km`` on a local plane around
-their city's centre. Cells with at least ``min_messages`` messages are dense;
-dense cells touching each other (the eight neighbours) within one city form
-one hotspot, found as connected components of the dense-cell graph. The
-work is one aggregate per cell and joins over dense cells only, so it grows
-with the area covered, not with the number of messages.
+Messages are counted once per cell of 1/200 degree, about 0.5 km. All else works
+on cells, so it grows with the area covered and not with the number of messages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
-from geomarts.operators.graph import connected_components
+from geomarts.operators.graph import component_labels
+from geomarts.sources.sinks import work_root
 
-# Kilometres per degree of latitude on the 6371 km sphere.
-KM_PER_DEGREE = 6371.0 * 3.141592653589793 / 180.0
+CELLS_PER_DEGREE = 200
+# Half of a cell's eight neighbours; the other half meet it from their side.
+NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def _cells(msgs: DataFrame, cell_km: float) -> DataFrame:
-    scale = F.lit(KM_PER_DEGREE / cell_km)
-    gx = F.floor((F.col("event_lon") - F.col("city_lon")) * F.cos(F.radians("city_lat")) * scale)
-    gy = F.floor((F.col("event_lat") - F.col("city_lat")) * scale)
-    return msgs.withColumns({"gx": gx, "gy": gy}).withColumn("cell_id", F.xxhash64("city", "gx", "gy"))
+def hotspot_clusters(msgs: DataFrame, groups: list[str], density: float = 2.0) -> DataFrame:
+    """Hotspots of located messages within each group, such as a city or a city's week.
 
-
-def hotspot_clusters(msgs: DataFrame, cell_km: float = 0.5, min_messages: int = 20) -> DataFrame:
-    """Clusters of dense cells per city.
-
-    ``msgs`` are located messages with their nearest city and its centre
-    (``events_closest_city``). Returns city, cluster_id, cells, messages,
-    senders, centre_lat, centre_lon (mean position), radius_km (farthest
-    message from that centre) and share (of the city's messages).
+    A cell is dense if it has at least ``density`` times the mean messages of its
+    group's cells, so repeating all messages changes no cluster. Dense cells that
+    share an edge or corner form one hotspot. Columns: the groups, hotspot (1, 2, ...
+    by messages), cells, messages, senders (estimated, exact for up to 4096), lat and
+    lon (mean position), radius_km (to the farthest cell) and share (of the group's
+    messages).
     """
-    celled = _cells(msgs, cell_km)
-    per_cell = celled.groupBy("city", "gx", "gy", "cell_id").agg(F.count(F.lit(1)).alias("n"))
-    dense = per_cell.where(F.col("n") >= min_messages).select("city", "gx", "gy", "cell_id")
-    shifts = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)])
-    moved = dense.select(
-        "city",
-        F.col("cell_id").alias("src"),
-        F.explode(shifts).alias("d"),
-        "gx",
-        "gy",
-    ).select("city", "src", (F.col("gx") + F.col("d.dx")).alias("gx"), (F.col("gy") + F.col("d.dy")).alias("gy"))
-    edges = moved.join(dense, ["city", "gx", "gy"]).select("src", F.col("cell_id").alias("dst"))
-    linked = connected_components(edges).select(F.col("user_id").alias("cell_id"), F.col("component_id").alias("cluster_id"))
-    labels = dense.join(linked, "cell_id", "left").select(
-        "cell_id", F.coalesce("cluster_id", "cell_id").alias("cluster_id")
+    work_root(msgs.sparkSession)
+    y, x = (F.floor(F.col(c) * CELLS_PER_DEGREE) for c in ("event_lat", "event_lon"))
+    cells = (
+        msgs.groupBy(*groups, y.alias("y"), x.alias("x"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("event_lat").alias("lats"),
+            F.sum("event_lon").alias("lons"),
+            F.theta_sketch_agg("user_id", 12).alias("users"),
+        )
+        .checkpoint()
     )
-    member_msgs = celled.join(labels, "cell_id")
-    stats = member_msgs.groupBy("city", "cluster_id").agg(
-        F.count_distinct("cell_id").alias("cells"),
-        F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("user_id").alias("senders"),
-        F.avg("event_lat").alias("centre_lat"),
-        F.avg("event_lon").alias("centre_lon"),
+    group = Window.partitionBy(*groups)
+    dense = (
+        cells.withColumns({"usual": F.avg("n").over(group), "all": F.sum("n").over(group)})
+        .where(F.col("n") >= density * F.col("usual"))
+        .withColumn("cell", F.xxhash64(*groups, "y", "x"))
     )
-    radius = (
-        member_msgs.join(stats.select("cluster_id", "centre_lat", "centre_lon"), "cluster_id")
-        .groupBy("cluster_id")
-        .agg(F.max(haversine_km("event_lat", "event_lon", "centre_lat", "centre_lon")).alias("radius_km"))
+    beside = F.array(*[F.xxhash64(*groups, F.col("y") + dy, F.col("x") + dx) for dy, dx in NEIGHBOURS])
+    links = dense.select(F.col("cell").alias("src"), F.explode(beside).alias("dst"))
+    labels = component_labels(links.join(dense.select(F.col("cell").alias("dst")), "dst"))
+    member = dense.join(labels.withColumnRenamed("node", "cell"), "cell", "left").withColumn("cluster", F.coalesce("component_id", "cell"))
+    stats = member.groupBy(*groups, "cluster").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.sum("n").alias("messages"),
+        F.theta_sketch_estimate(F.theta_union_agg("users", 12)).alias("senders"),
+        (F.sum("lats") / F.sum("n")).alias("lat"),
+        (F.sum("lons") / F.sum("n")).alias("lon"),
+        (F.sum("n") / F.max("all")).alias("share"),
+        F.min(F.struct("y", "x")).alias("first"),
     )
-    city_total = msgs.groupBy("city").agg(F.count(F.lit(1)).alias("city_messages"))
-    return (
-        stats.join(radius, "cluster_id")
-        .join(city_total, "city")
-        .select(
-            "city",
-            "cluster_id",
-            "cells",
-            "messages",
-            "senders",
-            "centre_lat",
-            "centre_lon",
-            "radius_km",
-            (F.col("messages") / F.col("city_messages")).alias("share"),
-        )
+    reach = haversine_km(F.col("lats") / F.col("n"), F.col("lons") / F.col("n"), "lat", "lon")
+    radius = member.join(stats.select("cluster", "lat", "lon"), "cluster").groupBy("cluster").agg(F.max(reach).alias("radius_km"))
+    place = F.row_number().over(group.orderBy(F.desc("messages"), "first"))
+    return stats.join(radius, "cluster").select(
+        *groups, place.alias("hotspot"), "cells", "messages", "senders", "lat", "lon", "radius_km", "share"
     )
