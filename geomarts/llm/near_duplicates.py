@@ -1,14 +1,15 @@
 """Near-duplicate documents by MinHash signatures and a multi-index Hamming join.
 
 A document is the set of its distinct word shingles. Equal sets form one class,
-and one member stands for it. Each set gets SYMBOLS min-hashes, cut to one byte.
-Two sets of similarity s differ in a symbol with probability 1 - s, so those worth
-linking differ in at most ERRORS symbols but for a chance of about 1 in 10,000 at
-the threshold itself. The signature is split into CHUNKS; by the pigeonhole
-principle such a pair has a chunk with at most one error, so both sets give the
-same key if each symbol of each chunk is left out in turn.
-
-Sets that share a key and differ in at most ERRORS symbols are joined into
+and one member stands for it. Each set gets a signature of min-hashes, its symbols.
+Two sets of similarity s differ in a symbol with probability 1 - s. The signature
+is split into chunks, and a pair may differ in fewer than two symbols a chunk on
+average. By the pigeonhole principle such a pair has a chunk with at most one error,
+so both sets give the same key if each symbol of each chunk is left out in turn.
+The number and size of the chunks follow from the threshold, so that a pair exactly
+at it has more errors with a chance of at most MISS.
+
+Sets that share a key and differ in no more symbols than allowed are joined into
 families. Only within a family are the full sets compared, each in full. Neither
 step lists pairs: a search from set to set visits each member once and returns the
 links that hold the group together. Groups too large for one task are compared as
@@ -17,6 +18,7 @@ pairs of blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,19 +29,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 from geomarts.llm.words import MEMO_ENTRIES, chunks, split_words, text_function
 from geomarts.operators.graph import component_labels
 
-SYMBOLS, CHUNKS = 72, 12
-#: Twelve chunks cannot all have two errors or more if there are at most 23.
-ERRORS = 2 * CHUNKS - 1
+#: Chance that the signatures of a pair exactly at the threshold differ too much for it to be compared, at most.
+MISS = 1e-4
+#: Symbols of a signature, at most, where chunks of more than two symbols do.
+MOST_SYMBOLS = 72
+#: Symbols of a chunk and the type of each; with one symbol left out, a chunk has 32 bits or more.
+CHUNK_KINDS = ((6, "u1"), (5, "u1"), (4, "u2"), (3, "u2"), (2, "u4"))
 #: Sets of a block, and shingles of a block, at most on average.
 BLOCK_SETS, BLOCK_SHINGLES = 400, 500_000
 #: Members of a block when signatures are compared.
 BLOCK_SIGNATURES = 20_000
 
-#: Odd multipliers and offsets of the min-hash functions, and odd multipliers that give a shingle's words their places.
-_seeds = np.random.default_rng(20)
-MULTIPLY = _seeds.integers(0, 1 << 31, SYMBOLS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-ADD = _seeds.integers(0, 1 << 32, SYMBOLS, dtype=np.uint32)
-PLACES = _seeds.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Odd multipliers that give a shingle's words their places.
+PLACES = np.random.default_rng(20).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class Shingler:
@@ -68,30 +70,68 @@ class Shingler:
         return np.unique(total * PLACES[-1])
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """One byte of each min-hash of a set."""
-    low = np.full(SYMBOLS, 0xFFFFFFFF, np.uint32)
-    narrow = (shingles >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, len(narrow), 2048):
-        low = np.minimum(low, (narrow[at : at + 2048, None] * MULTIPLY + ADD).min(axis=0))
-    return (low ^ (low >> np.uint32(11)) ^ (low >> np.uint32(19))).astype(np.uint8)
-
-
-def chunk_keys(signatures: np.ndarray) -> np.ndarray:
-    """Keys of each signature: every chunk with each of its symbols left out."""
-    size = SYMBOLS // CHUNKS
-    parts = signatures.reshape(len(signatures), CHUNKS, size).astype(np.int64)
-    keys = np.zeros((len(signatures), CHUNKS, size), np.int64)
-    for out in range(size):
-        key = np.arange(CHUNKS, dtype=np.int64)[None, :] * size + out
-        for place in range(size):
-            if place != out:
-                key = (key << 8) | parts[:, :, place]
-        keys[:, :, out] = key
-    return keys.reshape(len(signatures), -1)
+def miss_chance(percent: int, size: int, count: int) -> float:
+    """Chance that sets of a similarity of `percent` differ in two symbols or more for each of `count` chunks of `size`."""
+    same, symbols = percent / 100, size * count
+    if size == 2:
+        return (1 - same) ** symbols
+    return sum(math.comb(symbols, errors) * (1 - same) ** errors * same ** (symbols - errors) for errors in range(2 * count, symbols + 1))
+
+
+class Signer:
+    """Signatures for a threshold in percent, and the keys under which similar ones meet."""
+
+    def __init__(self, percent: int):
+        if not 1 <= percent <= 100:
+            raise ValueError(f"percent must be from 1 to 100, not {percent}")
+        for self.size, self.kind in CHUNK_KINDS:
+            self.chunks = 1
+            while miss_chance(percent, self.size, self.chunks) > MISS and (self.size == 2 or self.size * self.chunks <= MOST_SYMBOLS):
+                self.chunks += 1
+            self.symbols = self.size * self.chunks
+            if self.size == 2 or self.symbols <= MOST_SYMBOLS:
+                break
+        #: Not all chunks can have two errors or more if there are at most so many.
+        self.errors = 2 * self.chunks - 1
+        # Odd multipliers and offsets of the min-hash functions.
+        seeds = np.random.default_rng(21)
+        self.multiply = seeds.integers(0, 1 << 31, self.symbols, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        self.add = seeds.integers(0, 1 << 32, self.symbols, dtype=np.uint32)
+
+    def signature(self, shingles: np.ndarray) -> np.ndarray:
+        """The low bits of each min-hash of a set."""
+        low = np.full(self.symbols, 0xFFFFFFFF, np.uint32)
+        narrow = (shingles >> np.uint64(32)).astype(np.uint32)
+        for at in range(0, len(narrow), 2048):
+            low = np.minimum(low, (narrow[at : at + 2048, None] * self.multiply + self.add).min(axis=0))
+        return (low ^ (low >> np.uint32(11)) ^ (low >> np.uint32(19))).astype(self.kind)
+
+    def read(self, signatures: list[bytes]) -> np.ndarray:
+        """A row of symbols for each signature."""
+        return np.frombuffer(b"".join(signatures), self.kind).reshape(-1, self.symbols)
+
+    def keys(self, signatures: np.ndarray) -> np.ndarray:
+        """Keys of each signature: every chunk with each of its symbols left out."""
+        size, bits = self.size, 8 * signatures.itemsize
+        parts = signatures.reshape(len(signatures), self.chunks, size).astype(np.int64)
+        keys = np.zeros((len(signatures), self.chunks, size), np.int64)
+        for out in range(size):
+            key = np.arange(self.chunks, dtype=np.int64)[None, :] * size + out
+            for place in range(size):
+                if place != out:
+                    key = (key << bits) | parts[:, :, place]
+            keys[:, :, out] = key
+        return keys.reshape(len(signatures), -1)
+
+    def link(self, group: pa.Table) -> Iterator[tuple[int, int]]:
+        """Links between members whose signatures differ in no more symbols than allowed."""
+        ids = group["id"].to_numpy()
+        marks = self.read(group["signature"].to_pylist())
+        for a, b in forest(len(ids), lambda at, rest: (marks[rest] != marks[at]).sum(axis=1) <= self.errors):
+            yield int(ids[a]), int(ids[b])
 
 
-def describe(text: Column, words: int) -> Column:
+def describe(text: Column, words: int, signer: Signer) -> Column:
     """Struct of a text's set size, a 128-bit digest of the set, and its signature; no digest without words."""
 
     def make():
@@ -103,7 +143,7 @@ def describe(text: Column, words: int) -> Column:
                 [
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary()),
-                    pa.array([signature(x).tobytes() if len(x) else None for x in sets], pa.binary()),
+                    pa.array([signer.signature(x).tobytes() if len(x) else None for x in sets], pa.binary()),
                 ],
                 ["n", "digest", "signature"],
             )
@@ -180,14 +220,6 @@ def by_group(rows: DataFrame, keys: list[str], link) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "src long, dst long")
 
 
-def link_signatures(group: pa.Table) -> Iterator[tuple[int, int]]:
-    """Links between members whose signatures differ in at most ERRORS symbols."""
-    ids = group["id"].to_numpy()
-    marks = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(-1, SYMBOLS)
-    for a, b in forest(len(ids), lambda at, rest: (marks[rest] != marks[at]).sum(axis=1) <= ERRORS):
-        yield int(ids[a]), int(ids[b])
-
-
 def link_sets(percent: int):
     """Links between members whose full sets are similar enough: 100 * intersection >= percent * union."""
 
@@ -223,25 +255,25 @@ def near_duplicates(rows: DataFrame, key: str, text: str, words: int = 5, percen
     """n_shingles, component_id and kept for every row, by its integer key.
 
     Rows link if their sets of `words`-word shingles have a Jaccard similarity of at
-    least `percent` in 100; component_id is the smallest key reachable over links,
+    least `percent` in 100 (1 to 100); component_id is the smallest key reachable over links,
     and kept marks that row. A null text, or one without words, has 0 shingles and
     links with nothing. Keys must be unique; other columns are not carried.
     """
-    described = rows.select(F.col(key).cast("long").alias("id"), describe(F.col(text), words).alias("d")).select("id", "d.*").checkpoint()
+    signer = Signer(percent)
+    described = rows.select(F.col(key).cast("long").alias("id"), describe(F.col(text), words, signer).alias("d")).select("id", "d.*").checkpoint()
     classes = described.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     stands = described.join(classes.select("id"), "id", "left_semi").select("id", "n", "signature")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, SYMBOLS)
-            found = chunk_keys(marks)
+            found = signer.keys(signer.read(batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), found.shape[1])), pa.array(found.ravel())], ["id", "key"])
 
     listed = stands.select("id", "signature").mapInArrow(keys, "id long, key long")
     sizes = listed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     shared = listed.join(sizes, "key").join(stands.select("id", "signature"), "id")
     met = in_blocks(shared, "key", "id", F.ceil(F.col("members") / BLOCK_SIGNATURES))
-    families = component_labels(by_group(met.select("id", "key", "left", "right", "signature"), ["key", "left", "right"], link_signatures).distinct())
+    families = component_labels(by_group(met.select("id", "key", "left", "right", "signature"), ["key", "left", "right"], signer.link).distinct())
 
     members = families.withColumnRenamed("node", "id").join(stands.select("id", "n"), "id").checkpoint()
     extent = members.groupBy("component_id").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))

@@ -119,6 +119,16 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], EMPTY), "doc_id", "text").count() == 0
 
 
+@pytest.mark.parametrize("percent, own, common", [(80, 90, 80), (60, 80, 60)])
+def test_pairs_exactly_at_the_threshold_are_found(spark, percent, own, common):
+    rnd, texts = random.Random(8), []
+    for _ in range(2000):
+        start, *ends = ([f"w{rnd.randrange(10**6)}" for _ in range(n)] for n in (common + 4, own - common, own - common))
+        texts += [" ".join(start + end) for end in ends]
+    found = near_duplicates.near_duplicates(rows_of(spark, texts), "doc_id", "text", percent=percent).collect()
+    assert len(found) == 4000 and all(r.component_id == r.doc_id - r.doc_id % 2 for r in found)
+
+
 def test_language_on_held_out_rows(spark, data_root):
     rows = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
