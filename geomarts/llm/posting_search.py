@@ -4,8 +4,9 @@ Centres fitted on a bounded sample split the space. Every vector is listed under
 its nearest centre, and under each other centre that is nearly as close, so that
 neighbours across a border are found on either side. Centres are found through a
 graph that links each to its neighbours, kept in memory by every task. A query
-reads the lists whose centres are not much farther than the nearest one. Lists are
-dealt out in blocks of bounded size, so a list that holds a large group of equal
+reads the lists of its nearest centres. Their number is measured: a bounded set of
+queries is compared with the whole table, and all queries read as many lists as
+these need to find nearly all their neighbours. Lists are dealt out in blocks of bounded size, so a list that holds a large group of equal
 vectors is shared by many tasks.
 """
 
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from geomarts.llm.vectors import best, matrix, top_ranks, usable
 
@@ -26,7 +27,7 @@ class Settings:
     """sample: rows that fit the centres, at most. per_list: vectors a list should hold. centres: at most.
 
     copies and border: a vector is listed at most so often, while a centre is at most `border` times as far as the nearest.
-    probes and reach: the same for the lists that a query reads. block: vectors, and queries, that one task compares.
+    probes: lists that a query reads, at least. recall: share of the neighbours of up to `trials` queries that the lists read must hold. block: vectors, and queries, that one task compares.
     """
 
     sample: int = 20_000
@@ -35,7 +36,8 @@ class Settings:
     copies: int = 3
     border: float = 1.1
     probes: int = 48
-    reach: float = 1.5
+    recall: float = 0.97
+    trials: int = 200
     block: int = 4096
 
 
@@ -83,6 +85,10 @@ class CentreGraph:
         distance = np.sqrt(np.take_along_axis(cost, near, axis=1))
         return np.where(np.isfinite(distance), near, -1), distance
 
+    def order(self, vectors: np.ndarray) -> np.ndarray:
+        """All centres for each vector, nearest first."""
+        return self._distance(vectors.astype("f4"), None).argsort(axis=1, kind="stable")
+
 
 def fit_centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     """Centres of `count` clusters of the distinct sample vectors, by Lloyd's rounds."""
@@ -100,6 +106,47 @@ def fit_centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def lists_needed(whole: DataFrame, order, lists, most: int, settings: Settings) -> int:
+    """Number of nearest lists that hold the wanted share of the true neighbours of some queries.
+
+    order(vectors) gives all lists by distance, lists(vectors) those that hold each vector.
+    """
+    trials = whole.where("asked").orderBy(F.xxhash64("id"), "id").limit(settings.trials).select("id", "vector").toArrow()
+    if not trials.num_rows:
+        return 0
+    asked, queries = trials["id"].to_numpy(), matrix(trials["vector"])
+    place = order(queries).argsort(axis=1)  # of each list in a query's order
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest vectors of a task to each query, and how many lists the query must read to meet them."""
+        cost, ids = np.full((len(asked), most), np.inf), np.full((len(asked), most), -1)
+        vectors = np.zeros((len(asked), most, queries.shape[1]))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                own, values = part.column(0).to_numpy(), matrix(part.column(1))
+                distance = (queries**2).sum(axis=1)[:, None] + (values**2).sum(axis=1) - 2 * queries @ values.T
+                distance[asked[:, None] == own] = np.inf
+                first = distance.argsort(axis=1)[:, :most]
+                both = np.concatenate([cost, np.take_along_axis(distance, first, axis=1)], axis=1)
+                keep = both.argsort(axis=1, kind="stable")[:, :most]
+                cost = np.take_along_axis(both, keep, axis=1)
+                ids = np.take_along_axis(np.concatenate([ids, own[first]], axis=1), keep, axis=1)
+                vectors = np.take_along_axis(np.concatenate([vectors, values[first]], axis=1), keep[:, :, None], axis=1)
+        query, rank = np.nonzero(np.isfinite(cost))
+        if len(query):
+            near = lists(vectors[query, rank])
+            reads = np.where(near >= 0, place[query[:, None], near], place.shape[1]).min(axis=1) + 1
+            columns = [asked[query], ids[query, rank], cost[query, rank], reads]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "vec_id", "score", "reads"])
+
+    found = whole.select("id", "vector").mapInArrow(closest, "query_id long, vec_id long, score double, reads long")
+    window = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    true = found.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= most).select("reads").toArrow()
+    reads = np.sort(true["reads"].to_numpy())
+    return int(reads[int(np.ceil(settings.recall * len(reads))) - 1]) if len(reads) else 0
+
+
 def nearest(rows: DataFrame, key: str, vector: str, asked: Column, most: int, settings: Settings = Settings()) -> DataFrame:
     """query_id, rank, vec_id and score (Euclidean distance) of each query's `most` nearest vectors found.
 
@@ -119,27 +166,43 @@ def nearest(rows: DataFrame, key: str, vector: str, asked: Column, most: int, se
     graph = CentreGraph(fit_centres(matrix(sample["vector"]), count))
     shared = spark.sparkContext.broadcast(graph)
 
-    def lists(most_lists: int, ratio: float):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 1024):
-                    part = batch.slice(at, 1024)
-                    near, distance = shared.value.search(matrix(part.column(1)), most_lists)
-                    row, place = np.nonzero((near >= 0) & (distance <= ratio * distance[:, :1] + 1e-6))
-                    taken = part.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(near[row, place].astype("i4")), taken.column(0), taken.column(1)], ["list", "id", "vector"])
-
-        return run
-
-    schema = "list int, id long, vector array<" + rows.schema[vector].dataType.elementType.simpleString() + ">"
-    listed = whole.select("id", "vector").mapInArrow(lists(settings.copies, settings.border), schema)
-    probes = whole.where("asked").select("id", "vector").mapInArrow(lists(settings.probes, settings.reach), schema)
-
-    def blocks(of: DataFrame, name: str) -> DataFrame:
-        return of.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / settings.block).alias(name))
-
+    def lists(vectors: np.ndarray) -> np.ndarray:
+        """Lists that hold each vector, its nearest first; -1 fills up."""
+        near, distance = shared.value.search(vectors, settings.copies)
+        return np.where(distance <= settings.border * distance[:, :1] + 1e-6, near, -1)
+
+    def enlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                near = lists(matrix(part.column(1)))
+                row, place = np.nonzero(near >= 0)
+                taken = part.take(pa.array(row))
+                columns = [pa.array(near[row, place].astype("i4")), taken.column(0), taken.column(1)]
+                yield pa.RecordBatch.from_arrays(columns, ["list", "id", "vector"])
+
+    kind = "list int, id long, vector array<" + rows.schema[vector].dataType.elementType.simpleString() + ">"
+    listed = whole.select("id", "vector").mapInArrow(enlist, kind)
     # One row per centre at most.
-    size = F.broadcast(blocks(listed, "item_blocks").join(blocks(probes, "query_blocks"), "list"))
+    held = listed.groupBy("list").agg(F.count(F.lit(1)).alias("items")).toArrow()
+    least = max(settings.probes, lists_needed(whole, graph.order, lists, most, settings))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                order = shared.value.order(matrix(part.column(1)))
+                order = order[:, :least]
+                taken = part.take(pa.array(np.repeat(np.arange(len(order)), order.shape[1])))
+                yield pa.RecordBatch.from_arrays([pa.array(order.ravel().astype("i4")), taken.column(0), taken.column(1)], ["list", "id", "vector"])
+
+    probes = whole.where("asked").select("id", "vector").mapInArrow(probe, kind)
+    blocks = lambda rows_of_list: F.ceil(rows_of_list / settings.block)
+    size = F.broadcast(
+        spark.createDataFrame(held)
+        .select("list", blocks(F.col("items")).alias("item_blocks"))
+        .join(probes.groupBy("list").agg(blocks(F.count(F.lit(1))).alias("query_blocks")), "list")
+    )
     every = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
     item_block, query_block = (F.pmod(F.xxhash64("id"), F.col(f"{x}_blocks")) for x in ("item", "query"))
     items = listed.join(size, "list").select("list", item_block.alias("i"), every("query_blocks").alias("q"), "id", "vector")

@@ -1,6 +1,7 @@
 """Page text, url verdicts and vector searches on small made-up tables."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from geomarts.llm import host_reputation, page_template, posting_search, segment_search
@@ -61,3 +62,21 @@ def test_vector_searches_against_brute_force(spark):
     empty = table.where("false")
     assert posting_search.nearest(empty, "vec_id", "v", F.lit(True), 10).count() == 0
     assert segment_search.largest_products(empty, "vec_id", "v", F.lit(True), 64.0, 7).count() == 0
+
+
+def recall(spark, vectors, every, settings):
+    """Share of the 10 true neighbours found for every so many vectors, and the least number of neighbours that one got."""
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "v": list(vectors.astype("f4"))}))
+    near = posting_search.nearest(table, "vec_id", "v", F.col("vec_id") % every == 0, 10, settings).toArrow()
+    asked, found, hits, least = near["query_id"].to_numpy(), near["vec_id"].to_numpy(), 0, 10
+    for q in range(0, len(vectors), every):
+        distance = ((vectors - vectors[q]) ** 2).sum(axis=1)
+        distance[q] = np.inf
+        own = found[asked == q]
+        hits, least = hits + len(np.intersect1d(own, np.argpartition(distance, 10)[:10])), min(least, len(own))
+    return hits / (10 * len(range(0, len(vectors), every))), least
+
+
+def test_neighbours_are_found_however_many_lists_there_are(spark):
+    vectors = np.random.default_rng(6).normal(size=(20_000, 32))
+    assert recall(spark, vectors, 100, posting_search.Settings(per_list=20))[0] >= 0.93
