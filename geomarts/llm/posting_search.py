@@ -6,7 +6,8 @@ neighbours across a border are found on either side. Centres are found through a
 graph that links each to its neighbours, kept in memory by every task. A query
 reads the lists of its nearest centres. Their number is measured: a bounded set of
 queries is compared with the whole table, and all queries read as many lists as
-these need to find nearly all their neighbours. Lists are dealt out in blocks of bounded size, so a list that holds a large group of equal
+these need to find nearly all their neighbours. A query whose lists hold too few
+vectors reads further ones. Lists are dealt out in blocks of bounded size, so a list that holds a large group of equal
 vectors is shared by many tasks.
 """
 
@@ -152,8 +153,8 @@ def nearest(rows: DataFrame, key: str, vector: str, asked: Column, most: int, se
 
     Queries are the rows for which `asked` holds; a query is no neighbour of its own.
     Ties go to the smaller key. Vectors that are null, zero, of an unusual length or
-    hold null or non-finite components take no part. A query whose lists hold fewer
-    than `most` vectors gets those.
+    hold null or non-finite components take no part. A query gets fewer than `most`
+    only if there are no more vectors.
     """
     spark = rows.sparkSession
     nonzero = F.exists(F.col(vector), lambda v: v != 0)
@@ -178,13 +179,15 @@ def nearest(rows: DataFrame, key: str, vector: str, asked: Column, most: int, se
                 near = lists(matrix(part.column(1)))
                 row, place = np.nonzero(near >= 0)
                 taken = part.take(pa.array(row))
-                columns = [pa.array(near[row, place].astype("i4")), taken.column(0), taken.column(1)]
-                yield pa.RecordBatch.from_arrays(columns, ["list", "id", "vector"])
+                columns = [pa.array(near[row, place].astype("i4")), taken.column(0), taken.column(1), pa.array((place == 0).astype("i4"))]
+                yield pa.RecordBatch.from_arrays(columns, ["list", "id", "vector", "nearest"])
 
     kind = "list int, id long, vector array<" + rows.schema[vector].dataType.elementType.simpleString() + ">"
-    listed = whole.select("id", "vector").mapInArrow(enlist, kind)
+    listed = whole.select("id", "vector").mapInArrow(enlist, kind + ", nearest int")
     # One row per centre at most.
-    held = listed.groupBy("list").agg(F.count(F.lit(1)).alias("items")).toArrow()
+    held = listed.groupBy("list").agg(F.count(F.lit(1)).alias("items"), F.sum("nearest").alias("own")).toArrow()
+    own = np.zeros(len(graph.centres), int)
+    own[held["list"].to_numpy()] = held["own"].to_numpy()
     least = max(settings.probes, lists_needed(whole, graph.order, lists, most, settings))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,9 +195,11 @@ def nearest(rows: DataFrame, key: str, vector: str, asked: Column, most: int, se
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 order = shared.value.order(matrix(part.column(1)))
-                order = order[:, :least]
-                taken = part.take(pa.array(np.repeat(np.arange(len(order)), order.shape[1])))
-                yield pa.RecordBatch.from_arrays([pa.array(order.ravel().astype("i4")), taken.column(0), taken.column(1)], ["list", "id", "vector"])
+                # Every vector counts in its nearest list only, and the query itself is among them.
+                before = np.cumsum(own[order], axis=1) - own[order]
+                row, place = np.nonzero((np.arange(order.shape[1]) < least) | (before <= most))
+                taken = part.take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([pa.array(order[row, place].astype("i4")), taken.column(0), taken.column(1)], ["list", "id", "vector"])
 
     probes = whole.where("asked").select("id", "vector").mapInArrow(probe, kind)
     blocks = lambda rows_of_list: F.ceil(rows_of_list / settings.block)

@@ -80,3 +80,11 @@ def recall(spark, vectors, every, settings):
 def test_neighbours_are_found_however_many_lists_there_are(spark):
     vectors = np.random.default_rng(6).normal(size=(20_000, 32))
     assert recall(spark, vectors, 100, posting_search.Settings(per_list=20))[0] >= 0.93
+
+
+def test_queries_on_a_small_list_get_all_their_neighbours(spark):
+    rnd = np.random.default_rng(7)
+    # Far apart groups of four: no list near a query holds ten others.
+    vectors = np.repeat(rnd.normal(size=(100, 8)) * 100, 4, axis=0) + rnd.normal(size=(400, 8)) / 1000
+    share, least = recall(spark, vectors, 10, posting_search.Settings(per_list=4, probes=1, recall=0.1))
+    assert least == 10
