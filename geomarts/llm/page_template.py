@@ -40,12 +40,15 @@ BLOCKS = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold an article's text.
 OUTSIDE = frozenset("head title nav footer aside form button select menu dialog".split())
-#: Words in class, id and role names that mark what surrounds an article.
+#: Class, id and role names that mark what surrounds an article.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored sponsor promo banner cookie cookies consent notice alert popup modal sidebar menu "
     "navbar navigation nav breadcrumb breadcrumbs comment comments reply replies disqus share sharing social newsletter subscribe "
-    "related footer masthead".split()
+    "related footer masthead cookie-notice cookie-banner cookie-consent site-footer site-nav main-menu comment-list comments-area "
+    "share-buttons social-links related-posts contentinfo".split()
 )
+#: Elements that such a name never marks.
+NEVER_OUTSIDE = frozenset("html body main article".split())
 #: Share of a host's pages that a template token is found on, and of the free text that the article's slot holds.
 TEMPLATE_SHARE, SLOT_SHARE = 0.9, 0.8
 #: Pages below which repeated text says nothing.
@@ -60,8 +63,25 @@ def host_of(url: str) -> Column:
 
 
 def blocks_of(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool, bool, int]]:
-    """Text blocks of a page: text, path of elements, whether outside articles, whether in an article element, linked characters."""
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path step, outside, in an article
+    """Text blocks of a page: text, path of elements, whether outside articles, whether in an article element, linked characters.
+
+    The name of an element that holds most of the page's free text doesn't count.
+    """
+    found = list(named_blocks(page))
+    held: dict[int, int] = {}
+    free = 0
+    for text, _, outside, _, linked, named in found:
+        if not outside:
+            free += len(text) - linked
+            for element in named:
+                held[element] = held.get(element, 0) + len(text) - linked
+    for text, path, outside, article, linked, named in found:
+        yield text, path, outside or any(2 * held[element] <= free for element in named), article, linked
+
+
+def named_blocks(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool, bool, int, tuple[int, ...]]]:
+    """The same, outside by tags alone, with the places of the elements around it whose names mark them as outside."""
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = []  # tag, path step, outside, in an article, named elements
     text: list[str] = []
     linked, in_link = 0, False
 
@@ -71,8 +91,8 @@ def blocks_of(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool, bo
         text.clear()
         characters, linked = linked, 0
         if joined:
-            top = stack[-1] if stack else ("", "", False, False)
-            yield joined, tuple(s[1] for s in stack), top[2], top[3], min(characters, len(joined))
+            top = stack[-1] if stack else ("", "", False, False, ())
+            yield joined, tuple(s[1] for s in stack), top[2], top[3], min(characters, len(joined)), top[4]
 
     for found in TOKENS.finditer(page or ""):
         _, slash, tag, attributes, plain = found.groups()
@@ -89,7 +109,9 @@ def blocks_of(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool, bo
             in_link = not slash
         if tag not in BLOCKS and tag not in ("button", "select", "menu", "dialog"):
             if not slash and tag not in EMPTY and attributes and names_outside(attributes):
-                stack.append((tag, tag, True, bool(stack) and stack[-1][3]))
+                yield from close()
+                around = stack[-1] if stack else ("", "", False, False, ())
+                stack.append((tag, tag, around[2], around[3], (*around[4], found.start())))
             elif slash and stack and stack[-1][0] == tag:
                 yield from close()
                 stack.pop()
@@ -107,16 +129,17 @@ def blocks_of(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool, bo
             names = NAMES.search(attributes) if attributes else None
             step = tag + "." + next(x for x in names.groups() if x is not None) if names else tag
             article = bool(stack) and stack[-1][3] or tag in ("article", "main")
-            outside = bool(stack) and stack[-1][2] or tag in OUTSIDE or tag == "header" and not article or names_outside(attributes)
-            stack.append((tag, step, outside, article))
+            outside = bool(stack) and stack[-1][2] or tag in OUTSIDE or tag == "header" and not article
+            named = stack[-1][4] if stack else ()
+            if tag not in NEVER_OUTSIDE and names_outside(attributes):
+                named = (*named, found.start())
+            stack.append((tag, step, outside, article, named))
     yield from close()
 
 
 def names_outside(attributes: str) -> bool:
     """Whether a class, id or role names something that surrounds articles."""
-    return any(
-        OUTSIDE_NAMES.intersection(re.split(r"[^a-z]+", "".join(x or "" for x in names.groups()).lower())) for names in NAMES.finditer(attributes or "")
-    )
+    return any(OUTSIDE_NAMES.intersection("".join(x or "" for x in names.groups()).lower().split()) for names in NAMES.finditer(attributes or ""))
 
 
 def text_mark(text: str) -> str:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from geomarts.llm import host_reputation, page_template, posting_search, segment_search
@@ -26,6 +27,18 @@ def test_page_text_of_an_article_element():
     assert page_template.main_text(page, None, set()) == "H\n\na b"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='right-sidebar'><article class='post comments-open'><p>Text of it</p></article></body>",
+        "<body class=sidebar><main class=banner><p>Text of it</p></main><div class='ad'>Buy</div></body>",
+        "<body><div class='share'><div id=x><p>Text of it</p></div></div><div class='wide ad'>Buy</div></body>",
+    ],
+)
+def test_names_never_hide_the_whole_article(page):
+    assert page_template.main_text(page, None, set()) == "Text of it"
+
+
 def test_urls_by_rule_and_reputation(spark):
     urls = ["https://WWW.Example.org/es/1?q", "http://example.org/en/12#x", "http://a.org", "ftp://b.com/de/x", None, "no scheme"]
     urls += [f"http://bad.net/{i}" for i in range(60)] + [f"http://good{i}.net/" for i in range(60)]
