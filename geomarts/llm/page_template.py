@@ -3,12 +3,13 @@
 A page is a run of tokens: elements, told apart by the path that leads to them,
 and pieces of text. Tokens that occur equally often on each page of a host have the
 same occurrence vector and form an equivalence class; a vector is held as the
-exclusive or of one hash per page, so a host of any size is one aggregate. Classes
-found on nearly every page are template. The elements among them nest by their
-paths, and what the template leaves open is the page's own content. The innermost
-template element that holds most of a host's free text is the slot of its articles.
-Text that itself belongs to the template, such as a repeated notice, is left out
-where a page has neither an article element nor such a slot.
+exclusive or of one hash per page, so a host of any size is one aggregate. Elements
+found on nearly every page are template, and what they leave open is the page's own
+content. The innermost one that holds most of a host's free text is the slot of its
+articles, widened to the article element around it. Classes nest in the slot if they
+bring elements of their own with the text inside; that text is a repeated part, such
+as an appeal to subscribe, and is left out, also where only some pages have it.
+Tag names choose the slot where a template shows none or has too few pages.
 """
 
 from __future__ import annotations
@@ -142,9 +143,9 @@ def names_outside(attributes: str) -> bool:
     return any(OUTSIDE_NAMES.intersection("".join(x or "" for x in names.groups()).lower().split()) for names in NAMES.finditer(attributes or ""))
 
 
-def text_mark(text: str) -> str:
-    """Short name of a piece of text."""
-    return "#" + xxhash.xxh3_64_hexdigest(text)
+def text_mark(path: tuple[str, ...], text: str) -> str:
+    """Name of a piece of text: the elements around it and a hash."""
+    return ">".join((*path, "#" + xxhash.xxh3_64_hexdigest(text)))
 
 
 def tokens_of(key: int, page: str | None) -> Iterator[tuple[str, int, int]]:
@@ -152,34 +153,42 @@ def tokens_of(key: int, page: str | None) -> Iterator[tuple[str, int, int]]:
     count: dict[str, int] = {"": 1}
     free: dict[str, int] = {"": 0}
     last: tuple[str, ...] = ()
-    for text, path, outside, article, linked in blocks_of(page):
+    for text, path, outside, _, linked in blocks_of(page):
         same = next((i for i, (a, b) in enumerate(zip(path, last)) if a != b), min(len(path), len(last)))
         for depth in range(1, len(path) + 1):
             name = ">".join(path[:depth])
             count[name] = count.get(name, 0) + (depth > same or depth == len(path))
             free[name] = free.get(name, 0) + (0 if outside else len(text) - linked)
         free[""] += 0 if outside else len(text) - linked
-        if not outside and not article:
-            count[text_mark(text)] = count.get(text_mark(text), 0) + 1
+        if not outside:
+            mark = text_mark(path, text)
+            count[mark] = count.get(mark, 0) + 1
         last = path
     for name, n in count.items():
         yield name, xxhash.xxh3_64_intdigest(f"{key} {n}") - (1 << 63), free.get(name, 0)
 
 
-def main_text(page: str | None, slot: str | None, fixed: set[str]) -> str:
-    """Text blocks of the article, parted by an empty line."""
+def main_text(page: str | None, slot: str | None, fixed: set[str], parts: set[str] = frozenset()) -> str:
+    """Text blocks of the article, parted by an empty line.
+
+    fixed: marks of text on nearly every page. parts: marks of text in repeated parts of articles.
+    """
     found = [b for b in blocks_of(page) if not b[2]]
-    if any(b[3] for b in found):
-        return "\n\n".join(b[0] for b in found if b[3])
     steps = tuple(slot.split(">")) if slot else ()
-    inside = [b for b in found if b[1][: len(steps)] == steps]
-    if inside and not steps[-1:] in ((), ("html",), ("body",)):
-        return "\n\n".join(b[0] for b in inside)
-    return "\n\n".join(b[0] for b in found if text_mark(b[0]) not in fixed)
+    around = next((i for i, step in enumerate(steps) if step.split(".")[0] in ("article", "main")), len(steps))
+    steps = steps[: around + 1]
+    inside = [] if steps[-1:] in ((), ("html",), ("body",)) else [b for b in found if b[1][: len(steps)] == steps]
+    inside = inside or [b for b in found if b[3]]
+    if not inside:
+        return "\n\n".join(b[0] for b in found if text_mark(b[1], b[0]) not in fixed)
+    own = [b for b in inside if text_mark(b[1], b[0]) not in parts]
+    # Where little else is left, the parts are an article that several pages copy.
+    whole = 2 * sum(len(b[0]) for b in own) < sum(len(b[0]) for b in inside)
+    return "\n\n".join(b[0] for b in (inside if whole else own))
 
 
 def templates(pages: DataFrame, key: str, url: str, page: str) -> DataFrame:
-    """host, slot (path of the element that holds its articles) and fixed (marks of template text)."""
+    """host, slot (path of the element that holds its articles), fixed (marks of template text) and parts (of repeated parts in articles)."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,18 +204,34 @@ def templates(pages: DataFrame, key: str, url: str, page: str) -> DataFrame:
         .mapInArrow(tokens, "host string, token string, vector long, free long")
         .groupBy("host", "token")
         .agg(F.bit_xor("vector").alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("free").alias("free"))
-        .where(f"token NOT LIKE '#%' OR pages >= {LEAST_PAGES}")
+        .where(f"NOT contains(token, '#') OR pages >= {LEAST_PAGES}")
         .checkpoint()
     )
     whole = counted.where("token = ''").select("host", F.col("vector").alias("every"), F.col("pages").alias("of"), F.col("free").alias("all_free"))
-    # Tokens with the vector of the page itself occur once on every page; a few odd pages may break the class.
-    shared = counted.join(whole, "host").where((F.col("vector") == F.col("every")) | (F.col("pages") >= TEMPLATE_SHARE * F.col("of")))
-    is_text = F.col("token").startswith("#")
-    holds = ~is_text & (F.col("free") >= SLOT_SHARE * F.col("all_free")) & ~F.regexp_like("token", F.lit(r">(p|h\d|li)[^>]*$"))
-    return shared.groupBy("host").agg(
+    is_text = F.regexp_like("token", F.lit("(^|>)#[0-9a-f]{16}$"))
+    known = counted.join(whole, "host").withColumn("is_text", is_text).withColumn("shared", F.col("pages") >= TEMPLATE_SHARE * F.col("of"))
+    holds = ~F.col("is_text") & (F.col("free") >= SLOT_SHARE * F.col("all_free")) & ~F.regexp_like("token", F.lit(r">(p|h\d|li)[^>]*$"))
+    slots = known.where("shared").groupBy("host").agg(
         F.max_by("token", F.when(holds, F.length("token"))).alias("slot"),
-        F.collect_list(F.when(is_text & (F.col("of") >= LEAST_PAGES), F.col("token"))).alias("fixed"),
+        F.collect_list(F.when(F.col("is_text") & (F.col("of") >= LEAST_PAGES), F.col("token"))).alias("fixed"),
+    )
+    # A class: tokens of one vector. Its own elements don't lie around the slot, and its text nests in them.
+    classes = (
+        known.where((F.col("pages") >= LEAST_PAGES) & (F.col("token") != ""))
+        .groupBy("host", "vector")
+        .agg(
+            F.collect_list(F.when(~F.col("is_text"), F.col("token"))).alias("elements"),
+            F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"),
+            F.max("shared").alias("shared"),
+        )
+        .where("size(elements) > 0 AND size(texts) > 0")
+        .join(slots.select("host", "slot"), "host")
+        .withColumn("own", F.expr("filter(elements, e -> NOT startswith(concat(coalesce(slot, ''), '>'), concat(e, '>')) AND NOT e RLIKE '(^|>)(html|body|main|article)[^>]*$')"))
+        .withColumn("nested", F.expr("filter(texts, t -> exists(own, e -> startswith(t, concat(e, '>'))))"))
+        .where("shared OR size(nested) = size(texts)")
     )
+    parts = classes.groupBy("host").agg(F.flatten(F.collect_list("nested")).alias("parts"))
+    return slots.join(parts, "host", "left")
 
 
 def extract_articles(pages: DataFrame, key: str, url: str, page: str, into: str = "text") -> DataFrame:
@@ -217,7 +242,7 @@ def extract_articles(pages: DataFrame, key: str, url: str, page: str, into: str
     Pages without a host share one template. Other columns are not carried.
     """
     found = templates(pages, key, url, page).checkpoint()
-    size = found.agg(F.sum(F.length("host") + F.length("slot") + 20 * F.size("fixed") + 64)).first()[0] or 0
+    size = found.agg(F.sum(F.length("host") + F.coalesce(F.length("slot"), F.lit(0)) + F.length(F.concat_ws(" ", "fixed", "parts")) + 64)).first()[0] or 0
     named = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("page"))
     joined = named.withColumn("host", host_of(F.col("url"))).join(F.broadcast(found) if size <= BROADCAST_BYTES else found, "host", "left")
 
@@ -225,13 +250,13 @@ def extract_articles(pages: DataFrame, key: str, url: str, page: str, into: str
         for batch in batches:
             at = 0
             for part in chunks(batch.column(2)):
-                slots, fixed = (batch.column(i).slice(at, len(part)).to_pylist() for i in (3, 4))
-                texts = [main_text(p, s, set(f or ())) for p, s, f in zip(part, slots, fixed)]
+                slots, fixed, parts = (batch.column(i).slice(at, len(part)).to_pylist() for i in (3, 4, 5))
+                texts = [main_text(p, s, set(f or ()), set(r or ())) for p, s, f, r in zip(part, slots, fixed, parts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)), batch.column(1).slice(at, len(part)), pa.array(texts, pa.string())], ["key", "url", "text"]
                 )
                 at += len(part)
 
     kind = pages.schema[key].dataType.simpleString()
-    done = joined.select("key", "url", "page", "slot", "fixed").mapInArrow(extract, f"key {kind}, url string, text string")
+    done = joined.select("key", "url", "page", "slot", "fixed", "parts").mapInArrow(extract, f"key {kind}, url string, text string")
     return done.select(F.col("key").alias(key), F.col("url").alias(url), F.col("text").alias(into))

@@ -39,6 +39,17 @@ def test_names_never_hide_the_whole_article(page):
     assert page_template.main_text(page, None, set()) == "Text of it"
 
 
+def test_repeated_parts_of_articles_are_left_out(spark):
+    part = "<div class=box><h2>Our letter</h2><p>Get it each week</p></div>"
+    page = "<body><article><h1>Head {0}</h1><p>Words of page {0} that no other page has</p>{1}<p>End of {0}</p></article></body>"
+    pages = [(i, f"http://a.org/{i}", page.format(i, part if i % 3 == 0 else "")) for i in range(30)]
+    # Six pages of the host copy one article.
+    pages += [(i, f"http://a.org/{i}", page.format("copy", "<div class=own><p>A longer piece of the article that is copied with it</p></div>")) for i in range(30, 36)]
+    found = {r.page_id: r.text for r in page_template.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string"), "page_id", "url", "html").collect()}
+    assert all(found[i] == f"Head {i}\n\nWords of page {i} that no other page has\n\nEnd of {i}" for i in range(30))
+    assert all("Head copy" in found[i] and "A longer piece" in found[i] for i in range(30, 36))
+
+
 def test_urls_by_rule_and_reputation(spark):
     urls = ["https://WWW.Example.org/es/1?q", "http://example.org/en/12#x", "http://a.org", "ftp://b.com/de/x", None, "no scheme"]
     urls += [f"http://bad.net/{i}" for i in range(60)] + [f"http://good{i}.net/" for i in range(60)]
