@@ -1,7 +1,7 @@
 """Jobs over whole tables: each applies one operator with its production settings.
 
 Every job takes (spark, folder) and reads the Parquet tables `documents`, `pages`,
-`embeddings` and `labels` of that folder. Tokenizer files lie in the folder that
+`embeddings`, `benchmark` and `labels` of that folder. Tokenizer files lie in the folder that
 the environment variable TOKENIZER_DIR names.
 """
 
@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from geomarts.llm import byte_bpe, host_reputation, language, maxent, near_duplicates, packing, page_template, posting_search, segment_search, toxicity
+from geomarts.llm import byte_bpe, host_reputation, language, lexical_search, maxent, near_duplicates, packing, page_template, posting_search
+from geomarts.llm import preference, repeated_runs, segment_search, toxicity
 from geomarts.llm.words import fold
 
 #: Verdicts for hosts, their subdomains and the paths below; the longest rule that fits decides.
@@ -99,3 +100,31 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     found = page_template.extract_articles(table(spark, folder, "pages"), "page_id", "url", "html")
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match every benchmark item best."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), "doc_id", "text", table(spark, folder, "benchmark"), "item_id", "text", 10)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels; held_out marks the others, predicted a score of 0.3 or more."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 0
+    model = preference.fit_preference(documents, table(spark, folder, "labels").where(~held_out), "doc_id", "text", "quality")
+    scored = documents.select("doc_id", held_out.alias("held_out"), preference.score(model, documents, F.col("text"), cut=0.3).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the longest, and digests of all runs and of the text without repeats."""
+    found = documents.select("doc_id", repeated_runs.repeated_runs(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.kept")
+    order = F.transform("runs", lambda r: F.struct((-r["length"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.array_min(order).alias("longest"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
