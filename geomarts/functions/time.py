@@ -56,3 +56,13 @@ def as_of_literal(as_of: _dt.datetime | str | None = None) -> Column:
     if as_of.tzinfo is not None:
         as_of = as_of.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     return F.lit(as_of).cast("timestamp_ntz")
+
+
+# Event times of reactions and subscriptions arrive as text in this form.
+EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+
+
+def event_time(payload: str = "event") -> Column:
+    """When an event happened: its ``message_ts``, else its ``datetime`` text as a zone-less time; NULL if neither can be read."""
+    text = F.col(f"{payload}.datetime")
+    return F.coalesce(F.col(f"{payload}.message_ts"), F.when(F.regexp_like(text, F.lit(EVENT_TIME)), text).try_cast("timestamp_ntz"))

@@ -9,18 +9,21 @@ channel with millions of members never has its member pairs enumerated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.ids import parse_bigint
 from geomarts.functions.time import as_of_literal, local_time
 from geomarts.operators.spatial import pairs_within_radius
-from geomarts.sources.events import MESSAGE, SUBSCRIPTION
+from geomarts.sources.events import MESSAGE, SUBSCRIPTION, in_date_range
 
 # A channel with more members than this has its member pairs built in
 # blocks spread over many tasks.
 HOT_CHANNEL_MEMBERS = 20_000
 
+# A user with more contacts than this has them dealt to several tasks.
+HOT_CONTACTS = 20_000
+
 
 def membership_rows(events: DataFrame) -> DataFrame:
     """Subscription rows as (channel_id, user_id, date), both ids present."""
@@ -184,6 +187,59 @@ def recommend_friends(
     )
 
 
+def channels_of_contacts(members: DataFrame, contacts: DataFrame, k: int, hot_contacts: int = HOT_CONTACTS) -> DataFrame:
+    """For each user the ``k`` channels they haven't joined that most of their contacts have.
+
+    ``contacts`` holds each pair once, ``members`` may repeat. Ties go to the smaller
+    channel. Columns: user_id, rank, channel_id, contacts.
+
+    Each user meets the channels of each contact, and the counts are combined before
+    they are shuffled. An account that messages nearly everyone is a contact of nearly
+    all users: if it has more than ``hot_contacts`` of them, they are dealt to several
+    tasks by a hash, and its channels go to each. The list of such accounts, which is
+    broadcast, has at most 2 * pairs / hot_contacts rows. Of a user's candidates, every
+    task passes on its best ``k`` only.
+    """
+    m = members.select("channel_id", "user_id").distinct()
+    sides = F.explode(F.array(F.struct(F.col("user_left").alias("user_id"), F.col("user_right").alias("contact")), F.struct(F.col("user_right").alias("user_id"), F.col("user_left").alias("contact"))))
+    links = contacts.select(sides.alias("link")).select("link.*")
+    parts = F.ceil(F.count(F.lit(1)) / hot_contacts).cast("int")
+    hot = links.groupBy("contact").agg(parts.alias("parts")).where("parts > 1")
+    dealt = links.join(F.broadcast(hot), "contact", "left").select("contact", "user_id", F.pmod(F.xxhash64("user_id"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"))
+    joined = (
+        m.withColumnRenamed("user_id", "contact").join(F.broadcast(hot), "contact", "left")
+        .select("contact", "channel_id", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
+    )
+    counted = dealt.join(joined, ["contact", "part"]).groupBy("user_id", "channel_id").agg(F.count(F.lit(1)).alias("contacts"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("contacts"), "channel_id")
+    return (
+        counted.join(m, ["user_id", "channel_id"], "left_anti")
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        .select("user_id", "rank", "channel_id", "contacts")
+    )
+
+
+def accepted_pairs(events: DataFrame, latest: DataFrame, run_date, radius_km: float = 1.0) -> DataFrame:
+    """Pairs that a recommendation run could name, whether it did, and whether they wrote to each other later.
+
+    ``latest`` holds the users' places on ``run_date``, found like everything but the
+    outcome from rows delivered up to then. Candidates are in one city, at most
+    ``radius_km`` apart and without a message between them. ``recommended`` ones share a
+    channel; ``accepted`` ones have a message sent on a later day, whenever delivered,
+    so older messages that arrive late don't count. Columns: user_left, user_right,
+    zone_id, recommended, accepted.
+    """
+    known = in_date_range(events, end=run_date)
+    pairs = exclude_contacts(nearby_pairs(latest, radius_km, same_city=True), contact_edges(known)).select(
+        "user_left", "user_right", F.col("l_act_city").alias("zone_id")
+    )
+    shared = shared_channel_counts(pairs, membership_rows(known).select("channel_id", "user_id").distinct())
+    later = contact_edges(events.where(F.to_date("event.message_ts") > F.lit(run_date).cast("date"))).withColumn("wrote", F.lit(True))
+    return pairs.join(shared, ["user_left", "user_right"], "left").join(later, ["user_left", "user_right"], "left").select(
+        "user_left", "user_right", "zone_id", F.col("shared_channels").isNotNull().alias("recommended"), F.col("wrote").isNotNull().alias("accepted")
+    )
+
+
 def first_members(members: DataFrame, n: int) -> DataFrame:
     """The first ``n`` memberships in (channel_id, user_id) order, exactly.
 

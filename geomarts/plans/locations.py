@@ -15,7 +15,9 @@ from geomarts.operators import social
 from geomarts.operators.messages import located_messages
 from geomarts.operators.spatial import assign_timezone, nearest_zone, zone_distances
 from geomarts.plans import marts, sql, tables
+from geomarts.sources.sinks import replaced
 from geomarts.sources.zones import candidate_cities, raw_city_coordinates as parse_raw_cities
+from geomarts.sources.zones import read_cities, read_raw_cities, write_text_table
 
 
 def events_closest_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +124,23 @@ def zone_dictionary(raw: DataFrame, shapes: DataFrame) -> DataFrame:
     return assign_timezone(parsed, shapes, lat="city_lat", lon="city_lon")
 
 
-def zone_dictionary_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the city dictionary from the raw town list and time-zone areas."""
-    return zone_dictionary(tables.raw_cities(spark, data_dir), tables.tz_shapes(spark, data_dir))
+def zone_dictionary_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Build the city dictionary from the raw town list and time-zone areas, replacing the one at ``out`` if given."""
+    return replaced(zone_dictionary(tables.raw_cities(spark, data_dir), tables.tz_shapes(spark, data_dir)), out)
+
+
+def town_file_to_dictionary(spark: SparkSession, towns: str, shapes: DataFrame, out: str) -> DataFrame:
+    """Turn a ``;``-separated town file (city, lat, lng) into the dictionary file at ``out``, and read it back.
+
+    Names stay as they are, character for character; an empty name is NULL. Coordinates
+    are plain digits with a decimal comma or point. ``out`` is comma-separated text with a
+    header, a folder named ``.csv``, which the marts read as their city dictionary.
+    """
+    raw = read_raw_cities(spark, towns, sep=";")
+    found = assign_timezone(parse_raw_cities(raw, exponent=False), shapes, lat="city_lat", lon="city_lon")
+    write_text_table(found.select("city", "city_lat", "city_lon", "timezone"), out)
+    named = F.when(F.col("city") != "", F.col("city"))
+    return read_cities(spark, out).select(named.alias("city"), "city_lat", "city_lon", "timezone")
 
 
 def city_timezone_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

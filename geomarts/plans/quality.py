@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from geomarts.operators import quality
 from geomarts.operators.messages import dedup_messages as one_row_per_message
 from geomarts.plans import sql, tables
+from geomarts.sources.sinks import replaced
 
 
-def event_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals, repeats, lateness and rule failures of the raw log."""
-    return quality.event_validation_report(tables.events(spark, data_dir))
+def event_validation_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Daily totals, repeats, lateness and rule failures of the raw log, replacing the report at ``out`` if given."""
+    return replaced(quality.event_validation_report(tables.events(spark, data_dir)), out)
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geomarts.operators.quality import validate_zone_dictionary
 from geomarts.plans import marts, tables
 from geomarts.sources.events import in_date_range
-from geomarts.sources.sinks import fresh_path, work_root, write_dataset
+from geomarts.sources.sinks import fresh_path, replaced, work_root, write_dataset
 
 DATASETS = (
     "events_closest_city",
@@ -27,6 +27,25 @@ DATASETS = (
 )
 
 
+def dataset_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def write_user_activity(events: DataFrame, cities: DataFrame, root: str, min_days: int = 10) -> DataFrame:
+    """Replace events_closest_city, user_last_city and user_activity under ``root``; return the last."""
+    write_dataset(marts.events_closest_city(events, cities), dataset_path(root, "events_closest_city"))
+    work_root(events.sparkSession)
+    senders = marts.sender_messages(events, cities).checkpoint()
+    latest = replaced(marts.user_last_city(senders), dataset_path(root, "user_last_city"))
+    return replaced(marts.user_activity(senders, latest, min_days), dataset_path(root, "user_activity"))
+
+
+def write_geo_zones(events: DataFrame, latest: DataFrame, root: str) -> DataFrame:
+    """Replace events_geo_full and geo_zones under ``root``; return the latter."""
+    write_dataset(marts.events_geo_full(events, latest), dataset_path(root, "events_geo_full"))
+    return replaced(marts.geo_zones(events, latest), dataset_path(root, "geo_zones"))
+
+
 def build_marts(
     events: DataFrame,
     cities: DataFrame,
@@ -42,21 +61,11 @@ def build_marts(
     spark = events.sparkSession
     validate_zone_dictionary(cities, strict=strict)
     ev = in_date_range(events, start, end)
-    root = out_root.rstrip("/")
-
-    def path(name: str) -> str:
-        return f"{root}/{name}"
-
-    write_dataset(marts.events_closest_city(ev, cities), path("events_closest_city"))
-    work_root(spark)
-    senders = marts.sender_messages(ev, cities).checkpoint()
-    write_dataset(marts.user_last_city(senders), path("user_last_city"))
-    latest = spark.read.parquet(path("user_last_city"))
-    write_dataset(marts.user_activity(senders, latest, min_days), path("user_activity"))
-    write_dataset(marts.events_geo_full(ev, latest), path("events_geo_full"))
-    write_dataset(marts.geo_zones(ev, latest), path("geo_zones"))
-    write_dataset(marts.friend_recommend(ev, latest, radius_km, as_of), path("friend_recommend"))
-    counts = [(name, spark.read.parquet(path(name)).count()) for name in DATASETS]
+    write_user_activity(ev, cities, out_root, min_days)
+    latest = spark.read.parquet(dataset_path(out_root, "user_last_city"))
+    write_geo_zones(ev, latest, out_root)
+    write_dataset(marts.friend_recommend(ev, latest, radius_km, as_of), dataset_path(out_root, "friend_recommend"))
+    counts = [(name, spark.read.parquet(dataset_path(out_root, name)).count()) for name in DATASETS]
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from geomarts.functions.time import iso_week, iso_week_year
 from geomarts.operators import social
 from geomarts.operators.graph import connected_components
+from geomarts.operators.messages import located_messages
+from geomarts.operators.spatial import nearest_zone
+from geomarts.operators.timeline import latest_location
 from geomarts.plans import marts, sql, tables
+from geomarts.plans.refresh import dataset_path
+from geomarts.sources.events import in_date_range
+from geomarts.sources.sinks import replaced
 
 # Trial runs of the original job kept only this many memberships.
 TRIAL_MEMBER_CAP = 2_000_000
@@ -18,10 +24,17 @@ def _latest(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:
     return marts.current_cities(events, tables.cities(spark, data_dir))
 
 
-def friend_recommend_mart(spark: SparkSession, data_dir: str, radius_km: float = 1.0, as_of=None) -> DataFrame:
-    """Pairs sharing a channel, in one city within the radius, never in contact."""
-    ev = tables.events(spark, data_dir)
-    return marts.friend_recommend(ev, _latest(spark, data_dir, ev), radius_km, as_of)
+def friend_recommend_mart(
+    spark: SparkSession, data_dir: str, radius_km: float = 1.0, as_of=None, start=None, end=None, out: str | None = None
+) -> DataFrame:
+    """Pairs sharing a channel, in one city within the radius, never in contact.
+
+    Reads the days from ``start`` to ``end``. With a folder ``out``, replaces the dataset
+    ``friend_recommend`` there.
+    """
+    ev = tables.events(spark, data_dir, start, end)
+    found = marts.friend_recommend(ev, _latest(spark, data_dir, ev), radius_km, as_of)
+    return replaced(found, None if out is None else dataset_path(out, "friend_recommend"))
 
 
 def friend_recommend_capped(
@@ -121,6 +134,22 @@ def recommendations_per_user(spark: SparkSession, data_dir: str, radius_km: floa
     )
 
 
+def channel_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each user, the ``k`` channels not yet joined that most of the people they message with have joined."""
+    ev = tables.events(spark, data_dir)
+    return social.channels_of_contacts(social.membership_rows(ev), social.contact_edges(ev), k)
+
+
+def recommendation_acceptance(spark: SparkSession, data_dir: str, run_date: str = "2022-05-31", radius_km: float = 1.0) -> DataFrame:
+    """Per city, the share of pairs recommended on ``run_date`` who wrote to each other later, beside near pairs without a shared channel."""
+    ev = tables.events(spark, data_dir)
+    located = nearest_zone(located_messages(in_date_range(ev, end=run_date), require_sender=True), tables.cities(spark, data_dir), lat="event_lat", lon="event_lon")
+    pairs = social.accepted_pairs(ev, latest_location(located), run_date, radius_km)
+    return pairs.groupBy("zone_id", "recommended").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if("accepted").alias("accepted"), (F.count_if("accepted") / F.count(F.lit(1))).alias("share")
+    )
+
+
 def channel_growth_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """New members per channel and ISO week, with the running total."""
     joins = social.channel_memberships(tables.events(spark, data_dir))
@@ -218,6 +247,27 @@ SELECT user_id, any_value(zone_id) AS zone_id, list(other ORDER BY shared_channe
        CAST(count(*) AS INTEGER) AS candidate_count
 FROM both_sides GROUP BY user_id"""
 
+CHANNEL_RECOMMENDATIONS_SQL = f"""WITH {sql.MEMBERS_CTE}, {sql.CONTACTS_CTE},
+links AS (SELECT user_left AS user_id, user_right AS contact FROM contacts WHERE user_left <> user_right
+          UNION ALL SELECT user_right, user_left FROM contacts WHERE user_left <> user_right),
+counted AS (SELECT l.user_id, m.channel_id, count(*) AS contacts FROM links l JOIN members m ON m.user_id = l.contact GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY contacts DESC, channel_id) AS INTEGER) AS rank, channel_id, contacts
+FROM counted ANTI JOIN members USING (user_id, channel_id) QUALIFY rank <= 10"""
+
+RECOMMENDATION_ACCEPTANCE_SQL = f"""WITH whole AS (SELECT * FROM main.geo_events),
+geo_events AS (SELECT * FROM whole WHERE date <= DATE '2022-05-31'),
+{sql.SENDER_CLOSEST_CITY_CTES}, {sql.LAST_CITY_CTE}, {sql.nearby_cte(1.0)}, {sql.MEMBERS_CTE}, {sql.CONTACTS_CTE},
+later AS (SELECT DISTINCT least(event.message_from, event.message_to) AS user_left, greatest(event.message_from, event.message_to) AS user_right
+          FROM whole WHERE event_type = 'message' AND CAST(event.message_ts AS DATE) > DATE '2022-05-31'),
+pairs AS (SELECT user_left, user_right, l_city AS zone_id FROM nearby ANTI JOIN contacts USING (user_left, user_right) WHERE l_city = r_city),
+marked AS (
+  SELECT zone_id,
+         EXISTS (FROM members a JOIN members b USING (channel_id) WHERE a.user_id = user_left AND b.user_id = user_right) AS recommended,
+         EXISTS (FROM later l WHERE l.user_left = p.user_left AND l.user_right = p.user_right) AS accepted
+  FROM pairs p)
+SELECT zone_id, recommended, count(*) AS pairs, count(*) FILTER (WHERE accepted) AS accepted, count(*) FILTER (WHERE accepted) / count(*) AS share
+FROM marked GROUP BY ALL"""
+
 CHANNEL_GROWTH_WEEKLY_SQL = f"""WITH j AS ({CHANNEL_MEMBERSHIPS_SQL}),
 wk AS (SELECT channel_id, CAST(isoyear(first_date) AS INTEGER) AS iso_year, CAST(weekofyear(first_date) AS INTEGER) AS week,
        count(*) AS new_members FROM j GROUP BY ALL)

@@ -9,7 +9,7 @@ from geomarts.functions.ordering import asc, desc_date, desc_ts, sort_key
 from geomarts.functions.time import calendar_month, calendar_year, iso_week, iso_week_year, local_time
 from geomarts.operators import timeline
 from geomarts.operators.messages import located_messages, one_copy_per_id
-from geomarts.plans import marts, sql, tables
+from geomarts.plans import marts, refresh, sql, tables
 from geomarts.sources.sinks import work_root
 
 
@@ -17,9 +17,15 @@ def _senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.sender_messages(tables.events(spark, data_dir), tables.cities(spark, data_dir))
 
 
-def user_activity_mart(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:
-    """Daily user mart: current city, home city, route and local time of the latest message."""
-    ev, cities = tables.events(spark, data_dir), tables.cities(spark, data_dir)
+def user_activity_mart(spark: SparkSession, data_dir: str, min_days: int = 10, start=None, end=None, out: str | None = None) -> DataFrame:
+    """Daily user mart: current city, home city, route and local time of the latest message.
+
+    Reads the days from ``start`` to ``end``. With a folder ``out``, replaces the mart and
+    the two datasets it rests on there.
+    """
+    ev, cities = tables.events(spark, data_dir, start, end), tables.cities(spark, data_dir)
+    if out is not None:
+        return refresh.write_user_activity(ev, cities, out, min_days)
     # Written once: current city, home city and route all read it, and so agree.
     work_root(spark)
     located = marts.sender_messages(ev, cities).checkpoint()

@@ -68,10 +68,10 @@ def in_date_range(events: DataFrame, start=None, end=None, date_col: str = "date
     return events if cond is None else events.where(cond)
 
 
-def conform_events(df: DataFrame) -> DataFrame:
+def conform_events(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Give the log the declared types, leaving a matching schema untouched.
 
-    Payload fields missing from the files become NULL; text fields that hold
+    Columns other than those declared leave, but for ``extra``. Payload fields missing from the files become NULL; text fields that hold
     numbers in some deliveries are read with ``try_cast`` so a bad value
     becomes NULL instead of failing the job.
     """
@@ -89,7 +89,7 @@ def conform_events(df: DataFrame) -> DataFrame:
     cols = [F.struct(*fields).alias("event")]
     for f in EVENTS_SCHEMA.fields[1:]:
         cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *(extra or []))
 
 
 def read_events(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
@@ -109,15 +109,15 @@ def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def write_event_layer(events: DataFrame, path: str) -> None:
-    """Load the working event layer partitioned by day.
+def write_event_layer(events: DataFrame, path: str, extra: list[str] | None = None) -> None:
+    """Load the working event layer, the log's columns and ``extra`` ones, partitioned by day.
 
     Only the days present in ``events`` are replaced (dynamic partition
     overwrite), so rewriting one day leaves the others untouched. Rows are
     dealt by day, and a day too large for one task is split.
     """
     (
-        conform_events(events)
+        conform_events(events, extra)
         .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -14,6 +14,14 @@ def write_dataset(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replaced(df: DataFrame, path: str | None) -> DataFrame:
+    """``df`` as written to ``path``, replacing the dataset there; without a path, ``df`` itself."""
+    if path is None:
+        return df
+    write_dataset(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
