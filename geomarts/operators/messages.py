@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.ordering import asc, desc_date, desc_ts, first_by, sort_key
-from geomarts.operators.spatial import nearest_zone
+from geomarts.operators.spatial import with_nearest_number, zone_columns
 from geomarts.sources.events import MESSAGE
 
 MESSAGE_COLUMNS = ("message_id", "message_from", "message_to", "message_ts", "message", "date", "lat", "lon")
@@ -78,17 +78,18 @@ def closest_city_messages(events: DataFrame, cities: DataFrame, require_sender:
     ``require_sender``, copies equal in date and time go to the smaller city and
     position instead, the order in which a sender's messages are read.
     """
-    located = nearest_zone(located_messages(events, require_sender), cities, lat="event_lat", lon="event_lon")
+    # Of the city, only its number by name and the distance travel with a message until its copies are resolved.
+    located = with_nearest_number(located_messages(events, require_sender), cities, "event_lat", "event_lon", "nearest")
     key = sort_key(
         desc_date("date"),
         desc_ts("message_ts"),
-        *([] if require_sender else [asc("distance_km")]),
-        asc("city"),
+        *([] if require_sender else [asc("nearest.km")]),
+        asc("nearest.i"),
         asc("event_lat"),
         asc("event_lon"),
         asc("user_id"),
     )
-    out = one_copy_per_id(located, key)
+    out = zone_columns(one_copy_per_id(located, key), cities, "nearest")
     return out.select(
         "message_id",
         "message_ts",

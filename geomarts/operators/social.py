@@ -21,6 +21,9 @@ from geomarts.sources.events import MESSAGE, SUBSCRIPTION, in_date_range
 # blocks spread over many tasks.
 HOT_CHANNEL_MEMBERS = 20_000
 
+# Parts into which a range of channels is cut when the one at a given place is sought.
+RANGES = 4096
+
 # A user with more contacts than this has them dealt to several tasks.
 HOT_CONTACTS = 20_000
 
@@ -243,21 +246,28 @@ def accepted_pairs(events: DataFrame, latest: DataFrame, run_date, radius_km: fl
 def first_members(members: DataFrame, n: int) -> DataFrame:
     """The first ``n`` memberships in (channel_id, user_id) order, exactly.
 
-    Whole channels are kept while their running total stays within ``n``
-    (found on the per-channel counts, one row per channel); the one channel
-    that crosses the bound keeps its smallest user ids, a top-k bounded by
-    ``n`` that touches only that channel's rows.
+    The channel at which the running total passes ``n`` is found by narrowing a range of
+    channel ids: each step counts the members in RANGES equal parts of it and goes on
+    with the part that holds the ``n``-th, so no task or window sees all channels. Earlier
+    channels are kept whole; that one keeps its smallest user ids, a top-k over its
+    rows alone.
     """
     m = members.select("channel_id", "user_id")
-    sizes = m.groupBy("channel_id").agg(F.count(F.lit(1)).alias("size"))
-    from pyspark.sql import Window
-
-    running = sizes.withColumn("upto", F.sum("size").over(Window.orderBy("channel_id").rowsBetween(Window.unboundedPreceding, 0)))
-    cut = running.where(F.col("upto") > n).orderBy("upto").select("channel_id", "upto", "size").first()
-    if cut is None:
+    sizes = m.groupBy("channel_id").agg(F.count(F.lit(1)).alias("size")).cache()
+    low, high, total = sizes.agg(F.min("channel_id"), F.max("channel_id"), F.sum("size")).first()
+    if (total or 0) <= n:
+        sizes.unpersist()
         return m
-    boundary, upto, size = cut["channel_id"], cut["upto"], cut["size"]
-    take = int(n - (upto - size))
-    whole = m.where(F.col("channel_id") < F.lit(boundary))
-    part = m.where(F.col("channel_id") == F.lit(boundary)).orderBy("user_id").limit(take)
-    return whole.unionByName(part)
+    before = 0
+    while low < high:
+        width = (high - low) // RANGES + 1
+        part = F.expr(f"(CAST(channel_id AS DECIMAL(20, 0)) - ({low})) DIV {width}")
+        counts = dict(sizes.where(F.col("channel_id").between(low, high)).groupBy(part).agg(F.sum("size")).collect())
+        for at in sorted(counts):
+            if before + counts[at] > n:
+                break
+            before += counts[at]
+        low, high = low + at * width, min(high, low + (at + 1) * width - 1)
+    sizes.unpersist()
+    rest = m.where(F.col("channel_id") == F.lit(low)).orderBy("user_id").limit(n - before)
+    return m.where(F.col("channel_id") < F.lit(low)).unionByName(rest)

@@ -8,8 +8,8 @@ Design for scale:
   cities listed there. No event row is shuffled, whatever the dictionary's size.
 * Pairs within a radius use a 3-D grid of cells of the radius' size and an
   equi-join on the cell, so the work grows with the pairs that are close,
-  not with all pairs. Cells holding many points are split into salted
-  sub-cells so that one crowded place is spread over many tasks.
+  not with all pairs. Crowded cells are split into blocks on both sides, so
+  that no task meets all points of a crowded place.
 * Time-zone areas are cut into latitude bands; a point meets only the edges of
   its own band, by the even-odd rule.
 """
@@ -28,8 +28,14 @@ CELL_DEGREES = (45.0, 15.0, 5.0, 2.5)
 # Height, in degrees, of the latitude bands that time-zone areas are cut into.
 BAND_DEGREES = 0.5
 
-# A grid cell with more points than this is split into salted sub-cells.
-HOT_CELL_POINTS = 50_000
+# A grid cell with more points than this, or more to compare them with, is split into blocks.
+HOT_CELL_POINTS = 10_000
+
+# Areas with more edges than this in all are joined by latitude band instead of sent to every task.
+MOST_EDGES = 200_000
+
+# Tasks that the points of a latitude band are dealt to.
+BAND_PARTS = 16
 
 
 def _c(x) -> Column:
@@ -106,6 +112,23 @@ def candidate_grid(cities: DataFrame) -> Column:
     return grid.select(F.transform(listed, lambda c: c["near"]).alias("grid")).scalar()
 
 
+def with_nearest_number(points: DataFrame, cities: DataFrame, lat: str, lon: str, name: str) -> DataFrame:
+    """Add ``name``, the distance ``km`` and number ``i`` of the nearest city: all that is needed to compare and sort."""
+    la, lo = F.col(lat), F.col(lon)
+    near = F.when(la.isNotNull() & lo.isNotNull(), F.get(candidate_grid(cities), _cell(la, lo, CELL_DEGREES[-1]).cast("int")))
+    # Cities are numbered by name, so the smallest struct also settles equal distances.
+    best = F.array_min(F.transform("__near", lambda z: F.struct(haversine_km(la, lo, z["lat"], z["lon"]).alias("km"), z["i"].alias("i"))))
+    return points.withColumn("__near", near).withColumn(name, best).drop("__near")
+
+
+def zone_columns(points: DataFrame, cities: DataFrame, name: str, out: dict[str, str] | None = None) -> DataFrame:
+    """Replace ``name``, as found above, by the city's columns and the distance."""
+    names = {c: c for c in ("city", "city_lat", "city_lon", "timezone", "distance_km")} | (out or {})
+    distance = names.pop("distance_km")
+    df = points.withColumn("__zone", F.when(F.col(name).isNotNull(), F.get(zone_array(cities), F.col(f"{name}.i") - 1)))
+    return df.withColumns({names[k]: F.col(f"__zone.{k}") for k in names} | {distance: F.col(f"{name}.km")}).drop(name, "__zone")
+
+
 def nearest_zone(
     points: DataFrame,
     cities: DataFrame,
@@ -121,16 +144,7 @@ def nearest_zone(
     cities without coordinates are never chosen. Rows are neither dropped
     nor repeated, and no event row is shuffled.
     """
-    la, lo = F.col(lat), F.col(lon)
-    names = {"city": "city", "city_lat": "city_lat", "city_lon": "city_lon", "timezone": "timezone"} | (out or {})
-    distance = names.pop("distance_km", "distance_km")
-    located = la.isNotNull() & lo.isNotNull()
-    near = F.when(located, F.get(candidate_grid(cities), _cell(la, lo, CELL_DEGREES[-1]).cast("int")))
-    # Cities are numbered by name, so the smallest struct also settles equal distances.
-    best = F.array_min(F.transform(F.col("__near"), lambda z: F.struct(haversine_km(la, lo, z["lat"], z["lon"]).alias("km"), z["i"].alias("i"))))
-    df = points.withColumn("__near", near).withColumn("__best", best)
-    df = df.withColumn("__zone", F.when(F.col("__best").isNotNull(), F.get(zone_array(cities), F.col("__best.i") - 1)))
-    return df.withColumns({names[k]: F.col(f"__zone.{k}") for k in names} | {distance: F.col("__best.km")}).drop("__near", "__best", "__zone")
+    return zone_columns(with_nearest_number(points, cities, lat, lon, "__best"), cities, "__best", out)
 
 
 def zone_distances(points: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
@@ -152,7 +166,8 @@ def zone_distances(points: DataFrame, cities: DataFrame, lat: str = "lat", lon:
     ).drop(tmp)
 
 
-_NEIGHBOURS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+# Steps from a cell to itself and to one of every two opposite neighbours, so that each pair of cells is visited once.
+_HALF = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1) if (dx, dy, dz) >= (0, 0, 0)]
 
 
 def pairs_within_radius(
@@ -170,84 +185,52 @@ def pairs_within_radius(
     ids), ``distance_km`` and, for each column in ``carry``, ``l_<col>`` and
     ``r_<col>``. Points are placed in a 3-D grid of cells of side
     ``radius_km``; a pair within the radius has a chord no longer than its arc,
-    so its two cells differ by at most one step on each axis. One side is
-    repeated into the 27 neighbouring cells and the sides are equi-joined on
-    the cell, then the exact great-circle test is applied.
-
-    A cell holding more than ``hot_cell_points`` points is split: its points
-    on the probing side take one of ``s`` salts, and the neighbour side is
-    repeated for each salt, so the cell's quadratic work is spread over ``s``
-    tasks. The list of hot cells has at most ``points / hot_cell_points``
-    rows, which bounds what is broadcast.
+    so its two cells differ by at most one step on each axis. Each point stays
+    in its cell and visits that cell and 13 of its neighbours; the equi-join on
+    the cell is followed by the exact great-circle test.
+
+    Where a cell has more than ``hot_cell_points`` points or visitors, both are
+    dealt to blocks, and every block of points meets every block of visitors in
+    a task of its own. The list of such cells, which is broadcast, has at most
+    15 * points / hot_cell_points rows.
     """
     if not radius_km or radius_km <= 0:
         raise ValueError("radius_km must be positive")
     carry = list(carry or [])
-    x, y, z = unit_xyz_km(lat, lon)
     r = float(radius_km)
-    base = (
-        points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull() & F.col(id_col).isNotNull())
-        .select(
-            F.col(id_col).alias("pid"),
-            F.col(lat).alias("plat"),
-            F.col(lon).alias("plon"),
-            *[F.col(c).alias(f"c_{c}") for c in carry],
-            F.floor(x / r).alias("cx"),
-            F.floor(y / r).alias("cy"),
-            F.floor(z / r).alias("cz"),
-        )
-    )
-    hot = (
-        base.groupBy("cx", "cy", "cz")
-        .count()
-        .where(F.col("count") > hot_cell_points)
-        .select("cx", "cy", "cz", F.ceil(F.col("count") / hot_cell_points).cast("int").alias("salts"))
-    )
-    left = (
-        base.join(F.broadcast(hot), ["cx", "cy", "cz"], "left")
-        .withColumn("salts", F.coalesce("salts", F.lit(1)))
-        .withColumn("salt", F.pmod(F.xxhash64("pid"), F.col("salts")).cast("int"))
-        .drop("salts")
+    cell = [F.floor(c / r).alias(n) for c, n in zip(unit_xyz_km(lat, lon), ("cx", "cy", "cz"))]
+    point = F.struct(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), *(F.col(c).alias(f"c_{c}") for c in carry))
+    base = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull() & F.col(id_col).isNotNull()).select(point.alias("p"), *cell)
+    steps = F.explode(F.array(*[F.struct(*(F.lit(s).alias(n) for s, n in zip(step, ("cx", "cy", "cz")))) for step in _HALF])).alias("step")
+    visited = [(F.col(n) - F.col(f"step.{n}")).alias(n) for n in ("cx", "cy", "cz")]
+
+    own = base.groupBy("cx", "cy", "cz").agg(F.count(F.lit(1)).alias("points"))
+    visitors = own.select("*", steps).select("points", *visited).groupBy("cx", "cy", "cz").agg(F.sum("points").alias("visitors"))
+    blocks = [F.ceil(F.col(n) / hot_cell_points).cast("int").alias(b) for n, b in (("points", "rows"), ("visitors", "columns"))]
+    hot = F.broadcast(own.join(visitors, ["cx", "cy", "cz"]).select("cx", "cy", "cz", *blocks).where("rows > 1 OR columns > 1"))
+
+    def deal(side: DataFrame, mine: str, other: str) -> DataFrame:
+        placed = side.join(hot, ["cx", "cy", "cz"], "left")
+        block = F.pmod(F.xxhash64("p.id"), F.coalesce(mine, F.lit(1))).cast("int")
+        return placed.withColumn("__mine", block).withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))).drop(mine).withColumnRenamed("__mine", mine)
+
+    left = deal(base, "rows", "columns").withColumnRenamed("p", "a")
+    right = deal(base.select("p", "cx", "cy", "cz", steps).select("p", (F.greatest(*(F.abs(F.col(f"step.{n}")) for n in ("cx", "cy", "cz"))) == 0).alias("same"), *visited), "columns", "rows")
+    # Two points of one cell meet twice, those of two cells once.
+    met = left.join(right.withColumnRenamed("p", "b"), ["cx", "cy", "cz", "rows", "columns"]).where(~F.col("same") | (F.col("a.id") < F.col("b.id")))
+    distance = haversine_km("a.lat", "a.lon", "b.lat", "b.lon")
+    first = F.col("a.id") < F.col("b.id")
+    near = met.where(distance <= F.lit(r)).select(
+        F.when(first, F.col("a")).otherwise(F.col("b")).alias("l"), F.when(first, F.col("b")).otherwise(F.col("a")).alias("r"), distance.alias("distance_km")
     )
-    shifts = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in _NEIGHBOURS])
-    right = (
-        base.select("*", F.explode(shifts).alias("d"))
-        .select(
-            "pid",
-            "plat",
-            "plon",
-            *[f"c_{c}" for c in carry],
-            (F.col("cx") + F.col("d.dx")).alias("cx"),
-            (F.col("cy") + F.col("d.dy")).alias("cy"),
-            (F.col("cz") + F.col("d.dz")).alias("cz"),
-        )
-        .join(F.broadcast(hot), ["cx", "cy", "cz"], "left")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)))
-        .drop("salts")
-    )
-    l = left.alias("l")
-    rr = right.alias("r")
-    joined = l.join(
-        rr,
-        (F.col("l.cx") == F.col("r.cx"))
-        & (F.col("l.cy") == F.col("r.cy"))
-        & (F.col("l.cz") == F.col("r.cz"))
-        & (F.col("l.salt") == F.col("r.salt"))
-        & (F.col("l.pid") < F.col("r.pid")),
-        "inner",
-    )
-    dist = haversine_km(F.col("l.plat"), F.col("l.plon"), F.col("r.plat"), F.col("r.plon"))
-    cols = [F.col("l.pid").alias("user_left"), F.col("r.pid").alias("user_right"), dist.alias("distance_km")]
-    for c in carry:
-        cols += [F.col(f"l.c_{c}").alias(f"l_{c}"), F.col(f"r.c_{c}").alias(f"r_{c}")]
-    return joined.select(*cols).where(F.col("distance_km") <= F.lit(r))
+    ends = [F.col(f"{side}.c_{c}").alias(f"{side}_{c}") for c in carry for side in ("l", "r")]
+    return near.select(F.col("l.id").alias("user_left"), F.col("r.id").alias("user_right"), "distance_km", *ends)
 
 
-def area_bands(shapes: DataFrame) -> Column:
-    """For each latitude band, the areas that reach into it with their edges there.
+def banded_edges(shapes: DataFrame) -> DataFrame:
+    """(band, ring_no, timezone, e): each edge in all latitude bands it reaches, as ``struct(x1, y1, x2, y2)``.
 
-    Elements are ``struct(timezone, edges)``, one per ring, each edge a
-    ``struct(x1, y1, x2, y2)``; rings with fewer than three vertices are left out.
+    Rings with fewer than three vertices are left out.
     """
     rings = shapes.where(F.col("timezone").isNotNull() & (F.size("ring") >= 3)).select("timezone", "ring", F.monotonically_increasing_id().alias("ring_no"))
     edge = F.transform(
@@ -258,34 +241,64 @@ def area_bands(shapes: DataFrame) -> Column:
         ),
     )
     edges = rings.select("timezone", "ring_no", F.explode(edge).alias("e"))
-    banded = edges.select("*", F.explode(F.sequence(_band(F.least("e.y1", "e.y2")), _band(F.greatest("e.y1", "e.y2")))).alias("band"))
-    by_ring = banded.groupBy("band", "ring_no", "timezone").agg(F.collect_list("e").alias("edges"))
+    return edges.select("*", F.explode(F.sequence(_band(F.least("e.y1", "e.y2")), _band(F.greatest("e.y1", "e.y2")))).alias("band"))
+
+
+def area_bands(shapes: DataFrame) -> Column:
+    """For each latitude band, the areas that reach into it with their edges there.
+
+    Elements are ``struct(timezone, edges)``, one per ring.
+    """
+    by_ring = banded_edges(shapes).groupBy("band", "ring_no", "timezone").agg(F.collect_list("e").alias("edges"))
     by_band = by_ring.groupBy("band").agg(F.collect_list(F.struct("timezone", "edges")).alias("areas"))
     every = shapes.sparkSession.range(round(180 / BAND_DEGREES)).select(F.col("id").cast("int").alias("band"))
     listed = F.array_sort(F.collect_list(F.struct("band", F.coalesce("areas", F.array()).alias("areas"))))
     return every.join(by_band, "band", "left").select(F.transform(listed, lambda b: b["areas"]).alias("bands")).scalar()
 
 
+def timezones_of(positions: DataFrame, shapes: DataFrame) -> DataFrame:
+    """``__timezone`` of every distinct position (``__y``, ``__x``) inside an area, for areas of any size.
+
+    Each position meets the edges of its band; the positions of a band are dealt to
+    BAND_PARTS tasks, and its edges go to each.
+    """
+    y, x = F.col("__y"), F.col("__x")
+    part = F.pmod(F.xxhash64("__y", "__x"), F.lit(BAND_PARTS)).cast("int").alias("part")
+    placed = positions.where(y.isNotNull() & x.isNotNull()).distinct().select("__y", "__x", _band(y).alias("band"), part)
+    edges = banded_edges(shapes).select("*", F.explode(F.sequence(F.lit(0), F.lit(BAND_PARTS - 1))).alias("part"))
+    crossed = placed.join(edges, ["band", "part"]).where(_crosses(F.col("e"), x, y)).groupBy("__y", "__x", "ring_no", "timezone").agg(F.count(F.lit(1)).alias("n"))
+    return crossed.where("n % 2 = 1").groupBy("__y", "__x").agg(F.min("timezone").alias("__timezone"))
+
+
 def _band(lat: Column) -> Column:
     last = round(180 / BAND_DEGREES) - 1
     return F.least(F.greatest(F.floor((lat + 90.0) / BAND_DEGREES).cast("int"), F.lit(0)), F.lit(last))
 
 
-def _inside(edges: Column, x: Column, y: Column) -> Column:
-    """Even-odd test of point (x=lon, y=lat) against a ring's edges at its latitude."""
+def _crosses(e: Column, x: Column, y: Column) -> Column:
+    """Whether an edge crosses the line that runs east from a point."""
+    straddles = (e["y1"] > y) != (e["y2"] > y)
+    # Only evaluated when the edge straddles y, so its ends differ there.
+    at = (e["x2"] - e["x1"]) * (y - e["y1"]) / F.when(e["y2"] != e["y1"], e["y2"] - e["y1"]) + e["x1"]
+    return straddles & (x < at)
 
-    def crosses(e: Column) -> Column:
-        straddles = (e["y1"] > y) != (e["y2"] > y)
-        # Only evaluated when the edge straddles y, so its ends differ there.
-        at = (e["x2"] - e["x1"]) * (y - e["y1"]) / F.when(e["y2"] != e["y1"], e["y2"] - e["y1"]) + e["x1"]
-        return straddles & (x < at)
 
-    return F.size(F.filter(edges, crosses)) % 2 == 1
+def _inside(edges: Column, x: Column, y: Column) -> Column:
+    """Even-odd test of point (x=lon, y=lat) against a ring's edges at its latitude."""
+    return F.size(F.filter(edges, lambda e: _crosses(e, x, y))) % 2 == 1
 
 
 def assign_timezone(points: DataFrame, shapes: DataFrame, lat: str = "lat", lon: str = "lon", out: str = "timezone") -> DataFrame:
-    """Attach the time zone whose area contains each point: the smallest name on overlap, NULL if none."""
+    """Attach the time zone whose area contains each point: the smallest name on overlap, NULL if none.
+
+    Up to MOST_EDGES edges travel to the tasks as one value. Beyond that, positions and
+    edges are joined by latitude band.
+    """
     la, lo = F.col(lat), F.col(lon)
+    if (shapes.agg(F.sum(F.size("ring"))).first()[0] or 0) > MOST_EDGES:
+        found = timezones_of(points.select(la.alias("__y"), lo.alias("__x")), shapes)
+        joined = points.drop(out).join(found, (la == F.col("__y")) & (lo == F.col("__x")), "left")
+        return joined.withColumn(out, F.col("__timezone")).drop("__y", "__x", "__timezone")
     df = points.withColumn("__areas", F.when(la.isNotNull() & lo.isNotNull(), F.get(area_bands(shapes), _band(la))))
     hits = F.filter("__areas", lambda r: _inside(r["edges"], lo, la))
     return df.withColumn(out, F.array_min(F.transform(hits, lambda r: r["timezone"]))).drop("__areas")

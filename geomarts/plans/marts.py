@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.ids import actor_id
 from geomarts.functions.time import local_time
 from geomarts.operators import periods, social, timeline
+from geomarts.operators.lookup import look_up
 from geomarts.operators.messages import closest_city_messages
 from geomarts.sources.events import PAYLOAD_SCHEMA
 
@@ -70,8 +71,8 @@ def events_geo_full(events: DataFrame, latest: DataFrame) -> DataFrame:
     """Every event flattened, with the unified actor and the actor's current city.
 
     The actor-to-city table has one row per user; Spark broadcasts it when
-    its measured size allows and otherwise shuffles both sides, splitting a
-    hot actor's partition under adaptive execution.
+    its measured size allows and otherwise shuffles both sides, with the rows
+    of very active actors, and those without an actor, dealt to several tasks.
     """
     flat = events.select(
         "event_type",
@@ -82,7 +83,7 @@ def events_geo_full(events: DataFrame, latest: DataFrame) -> DataFrame:
         actor_id("event").alias("user_id_unified"),
     )
     cities = latest.select(F.col("user_id").alias("__uid"), F.col("act_city").alias("city"))
-    joined = flat.join(cities, flat["user_id_unified"] == cities["__uid"], "left")
+    joined = look_up(flat, cities, "user_id_unified", "__uid", ["date", "lat", "lon", "message_id", "datetime"])
     return joined.select(*flat.columns, F.when(F.col("city").isNotNull(), F.col("__uid")).alias("user_id"), "city")
 
 

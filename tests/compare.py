@@ -18,20 +18,26 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _plain(v):
+    """A value of either engine as plain Python data."""
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+        return "nan" if math.isnan(v) else v + 0.0
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(map(_plain, v))
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True), digits)
-    return v
+    return _plain(v.asDict(recursive=True)) if hasattr(v, "asDict") else v
+
+
+def _close(a, b) -> bool:
+    """Equal, but for the last digits of floating-point numbers."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    return a == b
 
 
 def rows_of_spark(df, columns):
@@ -45,13 +51,13 @@ def rows_of_duck(con, sql: str, columns):
     return [tuple(r[i] for i in idx) for r in rel.fetchall()]
 
 
-def assert_same_rows(actual, expected, digits: int = 6, label: str = ""):
-    def key(r):
-        return tuple((x is None, str(x)) for x in r)
+def assert_same_rows(actual, expected, label: str = ""):
+    """Both hold the same rows in any order. Rows are lined up by everything but floating-point numbers, then by those."""
+
+    def key(row):
+        return [(x is None, str(x)) for x in row if not isinstance(x, float)], [x for x in row if isinstance(x, float)]
 
-    a = sorted((_norm(r, digits) for r in actual), key=key)
-    e = sorted((_norm(r, digits) for r in expected), key=key)
-    if a != e:
-        missing = [r for r in e if r not in a][:5]
-        extra = [r for r in a if r not in e][:5]
+    a, e = (sorted(map(_plain, rows), key=key) for rows in (actual, expected))
+    if len(a) != len(e) or not all(map(_close, a, e)):
+        missing, extra = ([r for r in x if not any(_close(r, o) for o in y)][:5] for x, y in ((e, a), (a, e)))
         raise AssertionError(f"{label}: {len(a)} rows vs {len(e)} expected; missing {missing}; extra {extra}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.text import parse_decimal_comma
 from geomarts.operators.graph import connected_components
-from geomarts.plans import refresh, social, tables, timelines
+from geomarts.plans import marts, refresh, social, tables, timelines
 from geomarts.sources.events import read_events, write_event_layer
 from geomarts.sources.zones import read_cities
 
@@ -87,6 +87,7 @@ def test_plans_stay_in_the_jvm_and_avoid_nested_loops(spark, data_root):
     recs = _plan(social.friend_recommend_mart(spark, d, as_of=dt.datetime(2022, 7, 1)))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in recs
-    mart = _plan(timelines.user_activity_mart(spark, d))
+    # The mart starts from a checkpoint; this is what it holds.
+    mart = _plan(marts.sender_messages(tables.events(spark, d), tables.cities(spark, d)))
     assert "BatchEvalPython" not in mart and "CartesianProduct" not in mart
     assert "ReadSchema: struct<event:struct<message_id:bigint,message_from:bigint,message_ts:timestamp_ntz>" in mart
