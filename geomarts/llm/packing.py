@@ -12,9 +12,11 @@ is shuffled and no group forms, however often a source or a text repeats.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,58 +42,103 @@ class Limits:
     least_piece: int = 8
 
 
-class WordEncoder:
+#: Any number of texts may share a sequence.
+PLAIN_TEXT = Limits(segments=2048)
+
+
+class LetterMerges:
+    """Ids of lower-case Latin words by the vocabulary's merges, without its normalizer and splitter.
+
+    The vocabulary marks the last byte of a word. Latin words use so few byte values that
+    their last bytes can take unused ones, which lets a plain byte-pair encoder do the work.
+    """
+
+    #: Letters that are the same in lower case everywhere and never join a neighbour.
+    WORD = re.compile("[a-zß-öø-įı-ſ]+")
+    LAST = bytes([*range(97, 123), *range(128, 192)])
+    BYTES = frozenset([*LAST, 0xC3, 0xC4, 0xC5])
+    #: The byte that stands for each last byte.
+    END = {byte: bytes([i]) for i, byte in enumerate(LAST)}
+
+    def __init__(self, vocabulary: str, mark: str = "</w>"):
+        import tiktoken
+
+        # Such files show each byte as a character: printable ones as themselves, the others from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+        ranks = {}
+        for token, number in json.loads(vocabulary)["model"]["vocab"].items():
+            ended = token.endswith(mark)
+            own = bytes(map(byte_of.__getitem__, token.removesuffix(mark)))
+            if own and self.BYTES.issuperset(own) and (not ended or own[-1] in self.END):
+                ranks[own[:-1] + self.END[own[-1]] if ended else own] = number
+        self.merge = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+
+    def ids(self, word: bytes) -> list[int]:
+        return self.merge(word[:-1] + self.END[word[-1]])
+
+
+class WordEncoder(dict):
     """Token ids of whole texts from a vocabulary that drops white space, remembering words.
 
     White space always ends a piece of such a vocabulary, so each word's ids stand alone.
+    Maps a word, with A-Z in lower case, to its packed little-endian unsigned 32-bit ids.
     Sent as a broadcast variable, an encoder serves all tasks of a worker, and so does its memory.
     """
 
     #: Lead bytes of combining marks, which might join an ASCII letter only in lower case.
     MARKS = re.compile(rb"[\xcc\xcd]")
+    #: ASCII signs.
+    SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+    #: Words remembered before a worker starts afresh; about 200 MB.
+    MOST_WORDS = 2 * MEMO_ENTRIES
 
     def __init__(self, vocabulary: str):
         self.vocabulary = vocabulary
-        self.model = None
-        self.memo: dict[bytes, bytes] = {b"": b""}
+        self.model = self.letters = None
 
-    def __getstate__(self):
-        return {"vocabulary": self.vocabulary, "model": None, "memo": {b"": b""}}
+    def __reduce__(self):
+        return WordEncoder, (self.vocabulary,)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, text: str) -> bytes:
+        """Ids of any text by the vocabulary's own steps."""
         if self.model is None:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
             from tokenizers import Tokenizer
 
             self.model = Tokenizer.from_str(self.vocabulary)
             self.model.encode_special_tokens = True  # their names in a text are ordinary text
-        return [np.array(x.ids, "<u4").tobytes() for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember words; a full stop or comma after a letter or digit is a piece of its own."""
-        memo, cores = self.memo, {}
-        for word in words:
-            core = word[:-1] if word[-1:] in b".," and word[-2:-1].isalnum() else word
-            cores[word] = core
-        new = [x for x in {*cores.values(), b".", b","} if x not in memo]
-        memo.update(zip(new, self._encode([x.decode() for x in new])))
-        for word, core in cores.items():
-            if core is not word:
-                memo[word] = memo[core] + memo[word[-1:]]
+        return array("I", self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(self.SIGNS)
+        if word.isalpha():
+            ids = self._letters(word)
+        elif core != word and (core[-1:].isalnum() or LetterMerges.WORD.fullmatch(core.decode()[-1:].lower())):
+            # Signs after such a letter or digit are a piece of their own.
+            ids = self[core] + self[word[len(core) :]]
+        elif LetterMerges.WORD.fullmatch(lower := word.decode().lower()):
+            ids = self._letters(lower.encode())
+        else:
+            ids = self._encode(word.decode()) if word else b""
+        self[word] = ids
+        return ids
+
+    def _letters(self, word: bytes) -> bytes:
+        self.letters = self.letters or LetterMerges(self.vocabulary)
+        return array("I", self.letters.ids(word)).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed little-endian unsigned 32-bit ids of each text; null counts as empty."""
-        if len(self.memo) > MEMO_ENTRIES:
-            self.memo = {b"": b""}
-        # The vocabulary lower-cases, so A-Z can go first.
-        raw = [text.encode("utf-8", "replace").lower().replace(b"\n", b" ") if text else b"" for text in texts]
-        marked = [i for i, x in enumerate(raw) if self.MARKS.search(x)]
-        whole = dict(zip(marked, self._encode([texts[i].encode("utf-8", "replace").decode() for i in marked])))
-        split = [[] if i in whole else x.split(b" ") for i, x in enumerate(raw)]
-        if new := list(set().union(*split).difference(self.memo)):
-            self._learn(new)
-        find = self.memo.__getitem__
-        return [whole.get(i, b"") + b"".join(map(find, words)) for i, words in enumerate(split)]
+        """Packed ids of each text; null counts as empty."""
+        if len(self) > self.MOST_WORDS:
+            self.clear()
+        out = []
+        for text in texts:
+            # The vocabulary lower-cases, so A-Z can go first.
+            raw = text.encode("utf-8", "replace").lower().replace(b"\n", b" ") if text else b""
+            marked = not raw.isascii() and self.MARKS.search(raw)
+            out.append(self._encode(text.encode("utf-8", "replace").decode()) if marked else b"".join(map(self.__getitem__, raw.split(b" "))))
+        return out
 
 
 class Packer:

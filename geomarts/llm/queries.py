@@ -37,7 +37,7 @@ def word_vocabulary() -> str:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of at most 2048 tokens; a row for each piece, every document ended by id 1."""
-    return packing.pack_texts(table(spark, folder, "documents"), "doc_id", "text", word_vocabulary(), last_id=1)
+    return packing.pack_texts(table(spark, folder, "documents"), "doc_id", "text", word_vocabulary(), last_id=1, limits=packing.PLAIN_TEXT)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,8 +60,7 @@ def test_packing_places_every_token_once(spark):
         vocabulary = file.read()
     texts = make_texts(60) + ["long word " * 3000]
     encoder = packing.WordEncoder(vocabulary)
-    encoder.encode([""])
-    encoder._encode([])
+    encoder._encode("")
     whole = [np.array(x.ids + [1], "<u4").tobytes() for x in encoder.model.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     pieces = packing.pack_texts(rows_of(spark, texts), "doc_id", "text", vocabulary, last_id=1, with_ids=True).collect()
     by_row, by_sequence = defaultdict(list), defaultdict(list)
@@ -78,6 +77,29 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_texts(spark.createDataFrame([], EMPTY), "doc_id", "text", vocabulary).count() == 0
 
 
+def test_word_ids_equal_those_of_the_tokenizer():
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    rnd, letters = random.Random(9), "abcdefghijklmnopqrstuvwxyzABCXYZßéÈäÖüñÓíıİŁſŉĲµªΣσςДд'.,!-_%*7½ǅ"
+    words = ["".join(rnd.choices(letters, k=rnd.randint(1, 14))) for _ in range(20_000)] + ["it's.", "a.,", ".", ",", "'s", "x'S,", "é.", "7,", "½,"]
+    encoder._encode("")
+    want = [x.ids for x in encoder.model.encode_batch_fast(words, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(words)] == want
+
+
+@pytest.mark.parametrize("least, most", [(1, 5), (3, 12), (100, 1500)])
+def test_packing_pads_little(least, most):
+    rnd, packer = random.Random(2), packing.Packer(packing.PLAIN_TEXT, 0)
+    sizes = [rnd.randint(least, most) for _ in range(30_000 if most < 99 else 3000)]
+    pieces = [p for i, n in enumerate(sizes) for p in packer.take(i, bytes(4 * n), 0)] + list(packer.finish())
+    filled = Counter()
+    for piece in pieces:
+        filled[piece[3]] += piece[2]
+    assert sum(filled.values()) == sum(sizes) and max(filled.values()) <= 2048
+    padding = sum(2048 - n for n in filled.values() if n & (n - 1))
+    assert padding < 0.01 * sum(sizes)
+
+
 def test_packing_keeps_three_limits_for_instructions():
     limits = packing.Limits(tokens=100, segments=4, loss_tokens=60, least_piece=0)
     packer, rnd, sequences = packing.Packer(limits, 0), random.Random(1), defaultdict(list)
