@@ -3,12 +3,14 @@
 A page is a run of tokens: elements, told apart by the path that leads to them,
 and pieces of text. Tokens that occur equally often on each page of a host have the
 same occurrence vector and form an equivalence class; a vector is held as the
-exclusive or of one hash per page, so a host of any size is one aggregate. Elements
+sum of one hash per page, so a host of any size is one aggregate. Elements
 found on nearly every page are template, and what they leave open is the page's own
 content. The innermost one that holds most of a host's free text is the slot of its
 articles, widened to the article element around it. Classes nest in the slot if they
 bring elements of their own with the text inside; that text is a repeated part, such
-as an appeal to subscribe, and is left out, also where only some pages have it.
+as an appeal to subscribe, and is left out. Text that only some pages share, such as a
+quote or a table, belongs to their articles. So what tasks need to know of a host is
+at most about as long as one of its pages.
 Tag names choose the slot where a template shows none or has too few pages.
 """
 
@@ -165,7 +167,7 @@ def tokens_of(key: int, page: str | None) -> Iterator[tuple[str, int, int]]:
             count[mark] = count.get(mark, 0) + 1
         last = path
     for name, n in count.items():
-        yield name, xxhash.xxh3_64_intdigest(f"{key} {n}") - (1 << 63), free.get(name, 0)
+        yield name, xxhash.xxh3_64_intdigest(f"{key} {n}") >> 33, free.get(name, 0)
 
 
 def main_text(page: str | None, slot: str | None, fixed: set[str], parts: set[str] = frozenset()) -> str:
@@ -203,7 +205,7 @@ def templates(pages: DataFrame, key: str, url: str, page: str) -> DataFrame:
         pages.select(F.col(key).cast("long").alias("key"), host_of(F.col(url)).alias("host"), F.col(page).alias("page"))
         .mapInArrow(tokens, "host string, token string, vector long, free long")
         .groupBy("host", "token")
-        .agg(F.bit_xor("vector").alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("free").alias("free"))
+        .agg(F.sum("vector").alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("free").alias("free"))
         .where(f"NOT contains(token, '#') OR pages >= {LEAST_PAGES}")
         .checkpoint()
     )
@@ -217,18 +219,16 @@ def templates(pages: DataFrame, key: str, url: str, page: str) -> DataFrame:
     )
     # A class: tokens of one vector. Its own elements don't lie around the slot, and its text nests in them.
     classes = (
-        known.where((F.col("pages") >= LEAST_PAGES) & (F.col("token") != ""))
+        known.where(F.col("shared") & (F.col("pages") >= LEAST_PAGES) & (F.col("token") != ""))
         .groupBy("host", "vector")
         .agg(
             F.collect_list(F.when(~F.col("is_text"), F.col("token"))).alias("elements"),
             F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"),
-            F.max("shared").alias("shared"),
         )
         .where("size(elements) > 0 AND size(texts) > 0")
         .join(slots.select("host", "slot"), "host")
         .withColumn("own", F.expr("filter(elements, e -> NOT startswith(concat(coalesce(slot, ''), '>'), concat(e, '>')) AND NOT e RLIKE '(^|>)(html|body|main|article)[^>]*$')"))
         .withColumn("nested", F.expr("filter(texts, t -> exists(own, e -> startswith(t, concat(e, '>'))))"))
-        .where("shared OR size(nested) = size(texts)")
     )
     parts = classes.groupBy("host").agg(F.flatten(F.collect_list("nested")).alias("parts"))
     return slots.join(parts, "host", "left")
@@ -239,7 +239,8 @@ def extract_articles(pages: DataFrame, key: str, url: str, page: str, into: str
 
     Character references are decoded, white space inside a block becomes one space,
     and blocks are parted by an empty line. A null or empty page gives an empty text.
-    Pages without a host share one template. Other columns are not carried.
+    Pages without a host share one template. A repeated page counts as often as it
+    occurs and gives a row each time. Other columns are not carried.
     """
     found = templates(pages, key, url, page).checkpoint()
     size = found.agg(F.sum(F.length("host") + F.coalesce(F.length("slot"), F.lit(0)) + F.length(F.concat_ws(" ", "fixed", "parts")) + 64)).first()[0] or 0

@@ -39,15 +39,28 @@ def test_names_never_hide_the_whole_article(page):
     assert page_template.main_text(page, None, set()) == "Text of it"
 
 
-def test_repeated_parts_of_articles_are_left_out(spark):
+def articles(spark, pages):
+    found = page_template.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string"), "page_id", "url", "html").collect()
+    assert len(found) == len(pages)
+    return {r.page_id: r.text for r in found}
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_only_parts_of_nearly_all_articles_are_left_out(spark, copies):
     part = "<div class=box><h2>Our letter</h2><p>Get it each week</p></div>"
+    quote = "<blockquote><p>To be or not to be</p></blockquote><table><tr><td>Rome<td>3</table>"
     page = "<body><article><h1>Head {0}</h1><p>Words of page {0} that no other page has</p>{1}<p>End of {0}</p></article></body>"
-    pages = [(i, f"http://a.org/{i}", page.format(i, part if i % 3 == 0 else "")) for i in range(30)]
-    # Six pages of the host copy one article.
-    pages += [(i, f"http://a.org/{i}", page.format("copy", "<div class=own><p>A longer piece of the article that is copied with it</p></div>")) for i in range(30, 36)]
-    found = {r.page_id: r.text for r in page_template.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string"), "page_id", "url", "html").collect()}
-    assert all(found[i] == f"Head {i}\n\nWords of page {i} that no other page has\n\nEnd of {i}" for i in range(30))
-    assert all("Head copy" in found[i] and "A longer piece" in found[i] for i in range(30, 36))
+    pages = [(i, f"http://a.org/{i}", page.format(i, (part if i else "") + (quote if i % 5 == 0 else ""))) for i in range(30)]
+    found = articles(spark, pages * copies)  # repeated pages change nothing
+    for i in range(30):
+        own = "To be or not to be\n\nRome\n\n3\n\n" if i % 5 == 0 else ""
+        assert found[i] == f"Head {i}\n\nWords of page {i} that no other page has\n\n{own}End of {i}"
+
+
+def test_an_article_that_pages_copy_stays_whole(spark):
+    page = "<body><article><h1>Head copy</h1><div class=own><p>A longer piece of the article that is copied with it</p></div></article></body>"
+    found = articles(spark, [(i, f"http://a.org/{i}", page) for i in range(9)])
+    assert set(found.values()) == {"Head copy\n\nA longer piece of the article that is copied with it"}
 
 
 def test_urls_by_rule_and_reputation(spark):
