@@ -30,6 +30,8 @@ from geomarts.llm.words import text_function
 
 #: Periods and words of a run, at least.
 LEAST_PERIODS, LEAST_WORDS = 4, 6
+#: Words compressed together, or a single text; bounds the memory a task needs.
+BLOCK_WORDS = 150_000
 
 
 @dataclass
@@ -103,6 +105,14 @@ def agreement(rounds: list[Round], left: np.ndarray, right: np.ndarray, step: in
 
 def find_runs(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Text number, start, length and period of every run of the given texts, sorted; words are numbers from 0."""
+    block = np.cumsum([len(words) for words in texts], dtype=int) // BLOCK_WORDS
+    ends = [*np.flatnonzero(np.diff(block)) + 1, len(texts)]
+    found = [(low, runs_of_block(texts[low:high])) for low, high in zip([0, *ends], ends)]
+    return tuple(np.concatenate(x) for x in zip(*((text + low, *rest) for low, (text, *rest) in found)))
+
+
+def runs_of_block(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The same, with all texts in memory at once."""
     sizes = np.array([len(words) for words in texts], int)
     words = 1 + max((int(t.max()) for t in texts if len(t)), default=0)
     marks = np.cumsum(np.concatenate([[0], sizes + 1]))  # a mark before each text and after the last
