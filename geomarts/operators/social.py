@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.ids import parse_bigint
 from geomarts.functions.time import as_of_literal, local_time
+from geomarts.operators.messages import located_messages
 from geomarts.operators.spatial import pairs_within_radius
 from geomarts.sources.events import MESSAGE, SUBSCRIPTION, in_date_range
 
@@ -243,6 +244,25 @@ def accepted_pairs(events: DataFrame, latest: DataFrame, run_date, radius_km: fl
     )
 
 
+def encounters(events: DataFrame, radius_km: float = 1.0, minutes: int = 30) -> DataFrame:
+    """Pairs of users who were near each other at the same time, on how many days, and whether they have talked.
+
+    Two users meet when each sent a message at most ``radius_km`` and ``minutes`` from one
+    of the other's. A meeting's time is that of the earlier message. Columns: user_left,
+    user_right, days, first_met, last_met, contacted.
+    """
+    sent = located_messages(events, require_sender=True).where(F.col("message_ts").isNotNull())
+    seen = sent.select("user_id", "event_lat", "event_lon", "message_ts").distinct()
+    # Zone-less times as whole microseconds, so that limits are exact.
+    seen = seen.withColumn("moment", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("message_ts")))
+    met = pairs_within_radius(seen, radius_km, "user_id", "event_lat", "event_lon", ["message_ts"], at="moment", within=minutes * 60_000_000)
+    when = F.least("l_message_ts", "r_message_ts")
+    by_day = met.groupBy("user_left", "user_right", F.to_date(when).alias("day")).agg(F.min(when).alias("first"), F.max(when).alias("last"))
+    pairs = by_day.groupBy("user_left", "user_right").agg(F.count(F.lit(1)).alias("days"), F.min("first").alias("first_met"), F.max("last").alias("last_met"))
+    talked = contact_edges(events).withColumn("talked", F.lit(True))
+    return pairs.join(talked, ["user_left", "user_right"], "left").withColumn("contacted", F.col("talked").isNotNull()).drop("talked")
+
+
 def first_members(members: DataFrame, n: int) -> DataFrame:
     """The first ``n`` memberships in (channel_id, user_id) order, exactly.
 

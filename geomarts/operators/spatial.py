@@ -16,6 +16,8 @@ Design for scale:
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -166,8 +168,9 @@ def zone_distances(points: DataFrame, cities: DataFrame, lat: str = "lat", lon:
     ).drop(tmp)
 
 
-# Steps from a cell to itself and to one of every two opposite neighbours, so that each pair of cells is visited once.
-_HALF = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1) if (dx, dy, dz) >= (0, 0, 0)]
+def _half_steps(axes: int) -> list[tuple[int, ...]]:
+    """Steps from a grid cell to itself and to one of every two opposite neighbours, so that each pair of cells is visited once."""
+    return [step for step in product((-1, 0, 1), repeat=axes) if step >= (0,) * axes]
 
 
 def pairs_within_radius(
@@ -178,48 +181,55 @@ def pairs_within_radius(
     lon: str = "lon",
     carry: list[str] | None = None,
     hot_cell_points: int = HOT_CELL_POINTS,
+    at: str | None = None,
+    within: int | None = None,
 ) -> DataFrame:
     """All pairs of points at most ``radius_km`` apart, each pair once.
 
-    ``points`` holds one row per id. Returns ``user_left < user_right`` (the
+    With ``at``, a column of whole numbers, only pairs that also differ by at most
+    ``within`` in it. An id may have several points; they never pair up. Returns ``user_left < user_right`` (the
     ids), ``distance_km`` and, for each column in ``carry``, ``l_<col>`` and
     ``r_<col>``. Points are placed in a 3-D grid of cells of side
     ``radius_km``; a pair within the radius has a chord no longer than its arc,
     so its two cells differ by at most one step on each axis. Each point stays
-    in its cell and visits that cell and 13 of its neighbours; the equi-join on
-    the cell is followed by the exact great-circle test.
+    in its cell and visits that cell and 13 of its neighbours (40 with ``at``, which
+    adds an axis); the equi-join on the cell is followed by the exact tests.
 
     Where a cell has more than ``hot_cell_points`` points or visitors, both are
     dealt to blocks, and every block of points meets every block of visitors in
     a task of its own. The list of such cells, which is broadcast, has at most
-    15 * points / hot_cell_points rows.
+    15 * points / hot_cell_points rows (42 with ``at``).
     """
     if not radius_km or radius_km <= 0:
         raise ValueError("radius_km must be positive")
     carry = list(carry or [])
     r = float(radius_km)
-    cell = [F.floor(c / r).alias(n) for c, n in zip(unit_xyz_km(lat, lon), ("cx", "cy", "cz"))]
-    point = F.struct(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), *(F.col(c).alias(f"c_{c}") for c in carry))
-    base = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull() & F.col(id_col).isNotNull()).select(point.alias("p"), *cell)
-    steps = F.explode(F.array(*[F.struct(*(F.lit(s).alias(n) for s, n in zip(step, ("cx", "cy", "cz")))) for step in _HALF])).alias("step")
-    visited = [(F.col(n) - F.col(f"step.{n}")).alias(n) for n in ("cx", "cy", "cz")]
-
-    own = base.groupBy("cx", "cy", "cz").agg(F.count(F.lit(1)).alias("points"))
-    visitors = own.select("*", steps).select("points", *visited).groupBy("cx", "cy", "cz").agg(F.sum("points").alias("visitors"))
+    sides = {"cx": r, "cy": r, "cz": r} | ({} if at is None else {"ct": within})
+    grid = [*sides]
+    cell = [F.floor(c / F.lit(side)).alias(n) for c, (n, side) in zip([*unit_xyz_km(lat, lon), F.col(at or lat)], sides.items())]
+    point = F.struct(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.col(at or lat).alias("at"), *(F.col(c).alias(f"c_{c}") for c in carry))
+    base = points.dropna(subset=[lat, lon, id_col, at or lat]).select(point.alias("p"), *cell)
+    steps = F.explode(F.array(*[F.struct(*(F.lit(s).alias(n) for s, n in zip(step, grid))) for step in _half_steps(len(grid))])).alias("step")
+    visited = [(F.col(n) - F.col(f"step.{n}")).alias(n) for n in grid]
+
+    own = base.groupBy(*grid).agg(F.count(F.lit(1)).alias("points"))
+    visitors = own.select("*", steps).select("points", *visited).groupBy(*grid).agg(F.sum("points").alias("visitors"))
     blocks = [F.ceil(F.col(n) / hot_cell_points).cast("int").alias(b) for n, b in (("points", "rows"), ("visitors", "columns"))]
-    hot = F.broadcast(own.join(visitors, ["cx", "cy", "cz"]).select("cx", "cy", "cz", *blocks).where("rows > 1 OR columns > 1"))
+    hot = F.broadcast(own.join(visitors, grid).select(*grid, *blocks).where("rows > 1 OR columns > 1"))
 
     def deal(side: DataFrame, mine: str, other: str) -> DataFrame:
-        placed = side.join(hot, ["cx", "cy", "cz"], "left")
-        block = F.pmod(F.xxhash64("p.id"), F.coalesce(mine, F.lit(1))).cast("int")
+        placed = side.join(hot, grid, "left")
+        block = F.pmod(F.xxhash64("p"), F.coalesce(mine, F.lit(1))).cast("int")
         return placed.withColumn("__mine", block).withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))).drop(mine).withColumnRenamed("__mine", mine)
 
     left = deal(base, "rows", "columns").withColumnRenamed("p", "a")
-    right = deal(base.select("p", "cx", "cy", "cz", steps).select("p", (F.greatest(*(F.abs(F.col(f"step.{n}")) for n in ("cx", "cy", "cz"))) == 0).alias("same"), *visited), "columns", "rows")
+    right = deal(base.select("p", *grid, steps).select("p", (F.greatest(*(F.abs(F.col(f"step.{n}")) for n in grid)) == 0).alias("same"), *visited), "columns", "rows")
     # Two points of one cell meet twice, those of two cells once.
-    met = left.join(right.withColumnRenamed("p", "b"), ["cx", "cy", "cz", "rows", "columns"]).where(~F.col("same") | (F.col("a.id") < F.col("b.id")))
+    met = left.join(right.withColumnRenamed("p", "b"), [*grid, "rows", "columns"]).where((F.col("a.id") < F.col("b.id")) | ~F.col("same") & (F.col("a.id") != F.col("b.id")))
     distance = haversine_km("a.lat", "a.lon", "b.lat", "b.lon")
     first = F.col("a.id") < F.col("b.id")
+    if at is not None:
+        met = met.where(F.abs(F.col("a.at") - F.col("b.at")) <= within)
     near = met.where(distance <= F.lit(r)).select(
         F.when(first, F.col("a")).otherwise(F.col("b")).alias("l"), F.when(first, F.col("b")).otherwise(F.col("a")).alias("r"), distance.alias("distance_km")
     )

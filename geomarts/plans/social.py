@@ -134,6 +134,11 @@ def recommendations_per_user(spark: SparkSession, data_dir: str, radius_km: floa
     )
 
 
+def user_encounters(spark: SparkSession, data_dir: str, radius_km: float = 1.0, minutes: int = 30) -> DataFrame:
+    """Pairs of users who were near each other at the same time: friend suggestions from real encounters."""
+    return social.encounters(tables.events(spark, data_dir), radius_km, minutes)
+
+
 def channel_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each user, the ``k`` channels not yet joined that most of the people they message with have joined."""
     ev = tables.events(spark, data_dir)
@@ -247,6 +252,16 @@ SELECT user_id, any_value(zone_id) AS zone_id, list(other ORDER BY shared_channe
        CAST(count(*) AS INTEGER) AS candidate_count
 FROM both_sides GROUP BY user_id"""
 
+USER_ENCOUNTERS_SQL = f"""WITH {sql.CONTACTS_CTE},
+m AS (SELECT DISTINCT event.message_from AS u, event.message_ts AS t, lat, lon FROM geo_events
+      WHERE event_type = 'message' AND event.message_from IS NOT NULL AND event.message_ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+met AS (SELECT a.u AS user_left, b.u AS user_right, least(a.t, b.t) AS t
+        FROM m a JOIN m b ON b.t BETWEEN a.t - INTERVAL 30 MINUTE AND a.t + INTERVAL 30 MINUTE AND a.u < b.u
+        WHERE {sql.haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 1.0)
+SELECT user_left, user_right, count(DISTINCT CAST(t AS DATE)) AS days, min(t) AS first_met, max(t) AS last_met,
+       any_value(c.user_left IS NOT NULL) AS contacted
+FROM met LEFT JOIN contacts c USING (user_left, user_right) GROUP BY user_left, user_right"""
+
 CHANNEL_RECOMMENDATIONS_SQL = f"""WITH {sql.MEMBERS_CTE}, {sql.CONTACTS_CTE},
 links AS (SELECT user_left AS user_id, user_right AS contact FROM contacts WHERE user_left <> user_right
           UNION ALL SELECT user_right, user_left FROM contacts WHERE user_left <> user_right),
