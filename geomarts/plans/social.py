@@ -14,14 +14,16 @@ from geomarts.operators.timeline import latest_location
 from geomarts.plans import marts, sql, tables
 from geomarts.plans.refresh import dataset_path
 from geomarts.sources.events import in_date_range
-from geomarts.sources.sinks import replaced
+from geomarts.sources.sinks import replaced, work_root
 
 # Trial runs of the original job kept only this many memberships.
 TRIAL_MEMBER_CAP = 2_000_000
 
 
 def _latest(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:
-    return marts.current_cities(events, tables.cities(spark, data_dir))
+    """Each user's current city, written once: the jobs read it several times, and it is far smaller than the log."""
+    work_root(spark)
+    return marts.current_cities(events, tables.cities(spark, data_dir)).checkpoint()
 
 
 def friend_recommend_mart(
