@@ -22,7 +22,7 @@ from geomarts.operators.messages import located_messages
 from geomarts.operators.social import contact_rows
 from geomarts.operators.spatial import nearest_zone
 from geomarts.sources.events import read_event_stream
-from geomarts.streaming.sink import batch_log_writer, read_latest, read_log, run_until_caught_up
+from geomarts.streaming.sink import batch_log_writer, changes_writer, read_latest, read_log, run_until_caught_up
 
 LOCATED_SCHEMA = T.StructType(
     [
@@ -149,12 +149,16 @@ def run_zone_week_counts_by_position(
 
 
 def run_contact_edges(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Every pair that ever exchanged a message, with its earliest contact day."""
+    """Every pair that ever exchanged a message, with its earliest contact day.
+
+    A pair is written when it is new or its first day falls.
+    """
     edges = contact_rows(_stream(spark, source, max_files)).groupBy("user_left", "user_right").agg(
         F.min("date").alias("first_date")
     )
     run_until_caught_up(
-        edges.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_log_writer(table))
+        edges.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(changes_writer(table, ["user_left", "user_right"], CONTACT_EDGES_SCHEMA))
     )
     return read_latest(spark, table, ["user_left", "user_right"], CONTACT_EDGES_SCHEMA)
 

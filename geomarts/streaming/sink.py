@@ -26,6 +26,19 @@ def batch_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
+def changes_writer(path: str, keys: list[str], schema) -> Callable[[DataFrame, int], None]:
+    """The same for a keyed table, leaving out rows that are already stored as they are.
+
+    A replayed batch is compared with the batches before it only.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = read_latest(batch.sparkSession, path, keys, schema, before=batch_id)
+        batch.join(stored, schema.fieldNames(), "left_anti").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows ever logged, without the batch column (empty if nothing arrived)."""
     try:
@@ -36,14 +49,16 @@ def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """The upserted table: for each key, its row from the latest batch."""
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema, before: int | None = None) -> DataFrame:
+    """The upserted table: for each key, its row from the latest batch, or from the latest one ``before`` a batch."""
     try:
         log = spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", F.struct(*values).alias("row"))).alias("m"))
     return latest.select(*keys, *[F.col(f"m.row.{v}").alias(v) for v in values]).select(*schema.fieldNames())

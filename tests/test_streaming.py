@@ -48,6 +48,8 @@ def test_counting_streams_do_not_double_count(spark, data_root, scratch):
     edges = jobs.run_contact_edges(spark, src, f"{scratch}/t2", f"{scratch}/c2", max_files=1)
     batch = social.contact_pairs(tables.events(spark, d)).select("user_left", "user_right", "first_date")
     compare.assert_same_rows(compare.rows_of_spark(edges, batch.columns), compare.rows_of_spark(batch, batch.columns))
+    written = spark.read.parquet(f"{scratch}/t2")  # a pair again only when its first day falls
+    assert written.count() == written.select(*batch.columns).distinct().count()
 
 
 def test_located_messages_stream_writes_each_id_once(spark, data_root, scratch):
