@@ -7,25 +7,22 @@ lengths of both vectors known, that bounds their inner product from above. Coars
 segments are tried first, then finer ones; vectors that could still reach a query's
 best matches so far are compared in full.
 
-Queries are handled in blocks of bounded size, each sent to all tasks; every task
-goes through its own vectors and returns the best matches among them.
+Queries and vectors are both dealt into blocks of bounded size, and every block of
+queries meets every block of vectors in a task, which returns the best matches there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from geomarts.llm.vectors import best, matrix, top_ranks, usable
+from geomarts.llm.vectors import best, matrix, one_per_id, top_ranks, usable
 
 #: Segments per vector, coarse to fine.
 LEVELS = (4, 16)
-#: Queries of a block, on average, and vectors compared at once.
-QUERIES, SLAB = 8192, 1024
+#: Queries and vectors of a block, on average, and vectors compared at once. Small tables have smaller blocks, down to LEAST vectors, for all cores to take part.
+QUERIES, VECTORS, LEAST, SLAB = 16_384, 262_144, 4096, 512
 
 
 def summary(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -70,29 +67,26 @@ def largest_products(rows: DataFrame, key: str, vector: str, asked: Column, scal
     Every component x counts as floor(scale * x), so scores are whole numbers, exact
     up to 2**53. Queries are the rows for which `asked` holds; a query is no match of
     its own. Ties go to the smaller key. Vectors that are null, of an unusual length
-    or hold null or non-finite components take no part.
+    or hold null or non-finite components take no part, nor do those without a key. Of
+    rows with one key, the smallest vector counts.
     """
-    spark = rows.sparkSession
-    whole = rows.where(usable(rows, vector)).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), asked.alias("asked"))
-    queries = whole.where("asked")
-    blocks = max(1, -(-queries.count() // QUERIES))
-
-    def search_block(block: int) -> DataFrame:
-        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "vector").toArrow()
-        shared = spark.sparkContext.broadcast((own["id"].to_numpy(), np.floor(scale * matrix(own["vector"]))))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, vectors = shared.value
-            if not len(ids):
-                return
-            state = Search(ids, vectors, most)
-            for batch in batches:
-                items, values = batch.column(0).to_numpy(), np.floor(scale * matrix(batch.column(1)))
-                for at in range(0, len(items), SLAB):
-                    state.show(items[at : at + SLAB], values[at : at + SLAB])
-            query, item, score = state.found
-            yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(item), pa.array(score.astype("i8"))], ["query_id", "vec_id", "score"])
-
-        return whole.select("id", "vector").mapInArrow(search, "query_id long, vec_id long, score long")
-
-    return top_ranks(reduce(DataFrame.union, map(search_block, range(blocks))), most, F.desc("score"))
+    whole = one_per_id(rows.where(usable(rows, vector)).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), asked.alias("asked")))
+    size = whole.agg(F.count(F.lit(1)).alias("vectors"), F.count_if("asked").alias("queries")).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    vector_blocks = max(1, -(-size["vectors"] // VECTORS), min(cores, size["vectors"] // LEAST))
+    query_blocks = max(1, -(-size["queries"] // QUERIES))
+
+    def search(queries: pa.Table, items: pa.Table) -> pa.Table:
+        state = Search(queries["id"].to_numpy(), np.floor(scale * matrix(queries["vector"])), most)
+        for at in range(0, items.num_rows if queries.num_rows else 0, SLAB):
+            part = items.slice(at, SLAB)
+            state.show(part["id"].to_numpy(), np.floor(scale * matrix(part["vector"])))
+        query, item, score = state.found
+        return pa.table({"query_id": state.ids[query], "vec_id": item, "score": score.astype("i8")})
+
+    own = lambda blocks: F.pmod(F.xxhash64("id"), F.lit(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    queries = whole.where("asked").select(own(query_blocks).alias("q"), every(vector_blocks).alias("v"), "id", "vector")
+    items = whole.select(every(query_blocks).alias("q"), own(vector_blocks).alias("v"), "id", "vector")
+    found = queries.groupBy("q", "v").cogroup(items.groupBy("q", "v")).applyInArrow(search, "query_id long, vec_id long, score long")
+    return top_ranks(found, most, F.desc("score"))

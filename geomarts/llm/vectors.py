@@ -37,3 +37,14 @@ def top_ranks(found: DataFrame, most: int, order: Column) -> DataFrame:
     """Rows (query_id, vec_id, score) numbered by rank, up to `most` for each query."""
     window = Window.partitionBy("query_id").orderBy(order, "vec_id")
     return found.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")
+
+
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """Rows (id, vector, asked) with a single one for each id: the smallest vector, asked if any is. Null ids leave.
+
+    Vectors are only shuffled if some id repeats.
+    """
+    rows = rows.where("id IS NOT NULL")
+    if rows.groupBy("id").count().where("count > 1").isEmpty():
+        return rows
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asked").alias("asked"))

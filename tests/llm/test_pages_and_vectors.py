@@ -123,5 +123,39 @@ def test_queries_on_a_small_list_get_all_their_neighbours(spark):
     rnd = np.random.default_rng(7)
     # Far apart groups of four: no list near a query holds ten others.
     vectors = np.repeat(rnd.normal(size=(100, 8)) * 100, 4, axis=0) + rnd.normal(size=(400, 8)) / 1000
-    share, least = recall(spark, vectors, 10, posting_search.Settings(per_list=4, probes=1, recall=0.1))
+    share, least = recall(spark, vectors, 10, posting_search.Settings(per_list=4, recall=0.1))
     assert least == 10
+
+
+def test_centres_split_dense_and_sparse_regions_alike():
+    rnd = np.random.default_rng(8)
+    vectors = np.concatenate([rnd.normal(size=(6000, 16)) / 20, rnd.normal(size=(2000, 16)) * 3])
+    graph = posting_search.CentreGraph(posting_search.fit_centres(vectors, 100))
+    sizes = np.bincount(graph.all_distances(vectors).argmin(axis=1), minlength=100)
+    assert sizes.max() <= 3 * sizes.mean()
+
+
+def test_the_graph_finds_the_nearest_centres():
+    rnd = np.random.default_rng(9)
+    graph, vectors = posting_search.CentreGraph(rnd.normal(size=(3000, 16))), rnd.normal(size=(500, 16))
+    near, distance = graph.search(vectors, 20)
+    true = graph.all_distances(vectors)
+    assert np.allclose(distance, np.take_along_axis(true, near, axis=1), atol=1e-3) and (np.diff(distance, axis=1) >= 0).all()
+    assert (np.sort(near, axis=1)[:, 1:] != np.sort(near, axis=1)[:, :-1]).all()
+    assert np.mean([len(np.intersect1d(a, b)) for a, b in zip(near, true.argsort(axis=1)[:, :20])]) >= 19
+
+
+def test_repeated_rows_lose_no_neighbours(spark):
+    rnd = np.random.default_rng(10)
+    vectors = rnd.normal(size=(60, 8)).astype("f4")
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    once = spark.createDataFrame(rows, "vec_id long, v array<float>")
+    # Ids repeat with equal and with greater vectors; one row has no id.
+    table = once.union(once).union(spark.createDataFrame([(3, [9e9] * 8), (None, [1.0] * 8)], once.schema))
+    every = F.col("vec_id") % 20 == 0
+    for search in (
+        lambda t: posting_search.nearest(t, "vec_id", "v", every, 6, posting_search.Settings(per_list=10)),
+        lambda t: segment_search.largest_products(t, "vec_id", "v", every, 64.0, 6),
+    ):
+        found = sorted(map(tuple, search(table).collect()))
+        assert found == sorted(map(tuple, search(once).collect())) and len(found) == 18
