@@ -5,8 +5,8 @@ DataFrame; all but the last return the columns of `documents`. run() applies the
 the table `documents` of a data folder, writing each step's result to the cluster's
 shared checkpoint folder, so that a lost executor costs at most one step.
 
-Documents are rows (doc_id, text, ...) with unique integer ids. Documents with a null
-text, or one without letters, leave at the first step.
+Documents are rows (doc_id, text, ...) with integer ids. Documents with a null text, or
+one without letters, leave at the first step.
 """
 
 from __future__ import annotations
@@ -34,9 +34,17 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest id, of each group that shares four fifths of its five-word shingles."""
-    extra = near_duplicates.near_duplicates(documents, "doc_id", "text", words=5, percent=80).where("NOT kept").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    """One document, that of the smallest id, of each group that shares four fifths of its five-word shingles.
+
+    If ids repeat or are missing, every row counts as a document of its own, and the
+    first stored one of each group stays.
+    """
+    columns, key = documents.columns, "doc_id"
+    if not documents.groupBy(key).count().where(f"{key} IS NULL OR count > 1").isEmpty():
+        key = "_" + max(columns, key=len)  # longer than any name in the table
+        documents = documents.withColumn(key, F.monotonically_increasing_id()).checkpoint()
+    extra = near_duplicates.near_duplicates(documents, key, "text", words=5, percent=80).where("NOT kept").select(key)
+    return documents.join(extra, key, "left_anti").select(*columns)
 
 
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
