@@ -31,10 +31,15 @@ def load_event_layer(events: DataFrame, cities: DataFrame, path: str, start=None
     write_event_layer(placed, path, [f.name for f in ADDED])
 
 
+def lifted(events: DataFrame, added: list[str] | None = None) -> DataFrame:
+    """Events with each payload field as a column of its own, and the columns ``added``."""
+    return events.select("event_type", "date", "lat", "lon", *(f"event.{f.name}" for f in PAYLOAD_SCHEMA.fields), *(added or []))
+
+
 def read_event_layer(spark: SparkSession, path: str) -> DataFrame:
     """The layer's rows with the payload lifted to columns; none before the first load has rows."""
     layer = spark.read.schema(T.StructType(EVENTS_SCHEMA.fields + ADDED)).parquet(path)
-    return layer.select("event_type", "date", "lat", "lon", *(f"event.{f.name}" for f in PAYLOAD_SCHEMA.fields), *(f.name for f in ADDED))
+    return lifted(layer, [f.name for f in ADDED])
 
 
 def event_layer_load(spark: SparkSession, data_dir: str, start=None, end=None, out: str | None = None) -> DataFrame:
