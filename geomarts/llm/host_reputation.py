@@ -96,22 +96,25 @@ def reputations(outcomes: DataFrame, width: float = 1.64) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, key: str, url: str, outcomes: DataFrame, good: str, rules: dict[str, str], least_good: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, key: str, url: str, outcomes: DataFrame | None, good: str, rules: dict[str, str], least_good: float = 0.5) -> DataFrame:
     """host, path, rule, verdict (allow or block) and reputation bounds of every page, by its key.
 
     outcomes: key and a column `good` of 1 and 0; other values don't count, and
-    repeated keys count once, as good if any is. rules: verdicts by rule. Null urls
+    repeated keys count once, as good if any is. Without outcomes, the pages that a
+    rule decides are the labelled ones, each row once: a host whose pages are mostly
+    blocked by rules loses its other pages too. rules: verdicts by rule. Null urls
     and those without `://` have an empty host and path and share a reputation.
     Other columns are not carried.
     """
     host, path = address(F.col(url))
-    named = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
-    labelled = outcomes.where(F.col(good).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.max(F.col(good).cast("long")).alias("good"))
-    known = reputations(named.join(labelled, "key", "left").select("host", "good")).checkpoint()
+    named = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path")).withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
+    ruled = F.coalesce(*(F.when(F.col("rule") == name, F.lit(what)) for name, what in rules.items()), F.lit(None).cast("string"))
+    if outcomes is None:
+        labelled = named.select("host", (ruled == "allow").cast("long").alias("good"))
+    else:
+        known_good = outcomes.where(F.col(good).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.max(F.col(good).cast("long")).alias("good"))
+        labelled = named.join(known_good, "key", "left").select("host", "good")
+    known = reputations(labelled).checkpoint()
     known = F.broadcast(known) if known.count() <= BROADCAST_HOSTS else known
-    rule = rule_for(F.col("host"), F.col("path"), rules)
-    verdict = F.coalesce(*(F.when(F.col("rule") == name, F.lit(what)) for name, what in rules.items()), F.when(F.col("high") < least_good, F.lit("block")).otherwise("allow"))
-    return (
-        named.withColumn("rule", rule).join(known, "host", "left")
-        .select(F.col("key").alias(key), "host", "path", "rule", verdict.alias("verdict"), "mean", "low", "high")
-    )
+    verdict = F.coalesce(ruled, F.when(F.col("high") < least_good, F.lit("block")).otherwise("allow"))
+    return named.join(known, "host", "left").select(F.col("key").alias(key), "host", "path", "rule", verdict.alias("verdict"), "mean", "low", "high")

@@ -73,10 +73,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's url allowed or blocked, by rule or by its host's reputation.
 
-    The outcome of a page is the quality label that carries its id.
+    A host's reputation comes from those of its pages that a rule decides.
     """
-    outcomes = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), "quality")
-    return host_reputation.judge_urls(table(spark, folder, "pages"), "page_id", "url", outcomes, "quality", URL_RULES)
+    return host_reputation.judge_urls(table(spark, folder, "pages"), "page_id", "url", None, "good", URL_RULES)
 
 
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:

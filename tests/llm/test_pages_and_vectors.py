@@ -75,6 +75,16 @@ def test_urls_by_rule_and_reputation(spark):
     assert got[10][3] == "block" and got[100][3] == "allow" and len(got) == len(urls)
 
 
+def test_pages_decided_by_rules_give_their_host_a_reputation(spark):
+    places = ["bad.com/de"] * 60 + ["good.com/fr"] * 60 + ["mixed.com/de", "mixed.com/fr"] * 30 + ["bad.com/en", "good.com/en", "mixed.com/en", "new.com/en", "other.net/de"]
+    pages = spark.createDataFrame([(i, f"https://{p}/{i}") for i, p in enumerate(places)], "page_id long, url string")
+    rules = {"com/de/": "block", "com/fr/": "allow"}
+    got = {r.page_id: r for r in host_reputation.judge_urls(pages, "page_id", "url", None, "good", rules).collect()}
+    assert [got[i].verdict for i in range(180, 185)] == ["block", "allow", "allow", "allow", "allow"]
+    assert all(got[i].verdict == rules.get(got[i].rule) for i in range(180)) and len(got) == len(places)
+    assert host_reputation.judge_urls(pages.where("false"), "page_id", "url", None, "good", rules).count() == 0
+
+
 def test_vector_searches_against_brute_force(spark):
     rnd = np.random.default_rng(4)
     vectors = rnd.normal(size=(900, 16)).astype("f4")
