@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from heapq import heappop, heappush
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from geomarts.operators.spatial import with_nearest_number, zone_array
 
 # Day number of what was never withdrawn.
 FOREVER = 2**31 - 1
+PERIOD = pa.schema([("user_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("act", pa.int32()), ("home", pa.int32())])
 
 
 def delivered_copies(events: DataFrame, cities: DataFrame) -> DataFrame:
@@ -101,14 +102,13 @@ def city_history(events: DataFrame, cities: DataFrame, min_days: int = 10) -> Da
     in_order = Window.partitionBy("user_id").orderBy("day", F.desc("recent"), F.desc("city"))
     placed = days.select("user_id", "day", "until", "city", F.row_number().over(in_order).alias("place"))
 
-    def of_sender(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("place")
-        found = periods_of(list(zip(rows["day"].tolist(), rows["until"].tolist(), rows["city"].tolist())), min_days)
-        out = pd.DataFrame(found, columns=["first", "last", "act", "home"])
-        out.insert(0, "user_id", rows["user_id"].iloc[0])
-        return out
+    def of_sender(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        found = periods_of(list(zip(*(rows[c].to_pylist() for c in ("day", "until", "city")))), min_days)
+        values = [[rows["user_id"][0].as_py()] * len(found), *map(list, zip(*found))]
+        return pa.table([pa.array(v, t) for v, t in zip(values, PERIOD.types)], schema=PERIOD)
 
-    found = placed.groupBy("user_id").applyInPandas(of_sender, "user_id long, first int, last int, act int, home int")
+    found = placed.groupBy("user_id").applyInArrow(of_sender, "user_id long, first int, last int, act int, home int")
     zones = zone_array(cities)
     return found.select(
         "user_id",
