@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.functions.ids import ACTOR_FIELDS, parse_bigint
+from geomarts.operators.lookup import look_up
 from geomarts.sources.events import EVENTS_SCHEMA, write_event_layer
-from geomarts.sources.sinks import is_complete, write_dataset
+from geomarts.sources.sinks import is_complete, work_root, write_dataset
 
 # Inside the log, hidden from its readers: the kept rows of days that are being replaced.
 IN_TRANSIT = "_days_being_replaced"
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+# Requests that are sent to every task, about 20 bytes each.
+MOST_SENT = 2_000_000
+
 
 def named_people(log: DataFrame) -> DataFrame:
     """(date, user_id): everyone whom a day's events name as actor or recipient."""
@@ -20,14 +24,26 @@ def named_people(log: DataFrame) -> DataFrame:
     return log.select("date", F.explode(F.array_compact(ids)).alias("user_id")).distinct()
 
 
-def without_people(log: DataFrame, people: DataFrame) -> DataFrame:
-    """The log without the events of ``people`` (one row per user_id); as recipients of others they become NULL."""
+def without_people(log: DataFrame, people: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
+    """The log without the events of ``people`` (one row per user_id); as recipients of others they become NULL.
+
+    Up to ``most_sent`` people travel to the tasks, and the log stays in place. Beyond
+    that, it is shuffled by each id, with the rows of busy users and those without the id
+    dealt to several tasks.
+    """
     asked = people.select(F.col("user_id").alias("__asked"))
+    few = people.count() <= most_sent
+
+    def found(field: str) -> DataFrame:
+        named = log.withColumn("__id", parse_bigint(F.col(f"event.{field}")))
+        if few:
+            return named.join(F.broadcast(asked), F.col("__id") == F.col("__asked"), "left").drop("__id")
+        return look_up(named, asked, "__id", "__asked", ["date", "lat", "lon", "event.message_id", "event.datetime"]).drop("__id")
+
     for field in ACTOR_FIELDS:
-        log = log.join(asked, parse_bigint(F.col(f"event.{field}")) == F.col("__asked"), "left_anti")
-    found = log.join(asked, F.col("event.message_to") == F.col("__asked"), "left")
+        log = found(field).where("__asked IS NULL").drop("__asked")
     hidden = F.col("event").withField("message_to", F.lit(None).cast("long"))
-    return found.withColumn("event", F.when(F.col("__asked").isNotNull(), hidden).otherwise(F.col("event"))).drop("__asked")
+    return found("message_to").withColumn("event", F.when(F.col("__asked").isNotNull(), hidden).otherwise(F.col("event"))).drop("__asked")
 
 
 def erase_people(spark: SparkSession, path: str, people: DataFrame) -> None:
@@ -47,7 +63,8 @@ def erase_people(spark: SparkSession, path: str, people: DataFrame) -> None:
         write_event_layer(missing, path, extra)
         log = spark.read.parquet(path)
 
-    asked = people.select(F.col("user_id").cast("long")).where("user_id IS NOT NULL").distinct()
+    work_root(spark)
+    asked = people.select(F.col("user_id").cast("long")).where("user_id IS NOT NULL").distinct().checkpoint()
     days = [r.date for r in named_people(log).join(asked, "user_id", "left_semi").select("date").distinct().collect()]
     if days:
         touched = F.coalesce(F.col("date").isin([d for d in days if d]), F.lit(None in days))
