@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows of one key that go through one task; more are dealt to several.
-HOT_ROWS = 1_000_000
+HOT_ROWS = 100_000
 # Tasks that rows without a key are dealt to.
 NULL_PARTS = 1024
 
