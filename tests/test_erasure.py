@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
+
+from geomarts.plans import erasure
 from geomarts.plans.erasure import IN_TRANSIT, erase_people
 from geomarts.sources.events import EVENTS_SCHEMA, PAYLOAD_SCHEMA, write_event_layer
 
@@ -64,3 +67,12 @@ def test_a_run_that_fails_while_days_are_replaced_can_be_repeated(spark, scratch
     assert not os.path.exists(f"{log}/date=2022-05-02")
     erase_people(spark, log, people)
     assert stored(spark, log) == sorted(map(repr, spark.createDataFrame(KEPT, EVENTS_SCHEMA).collect()))
+
+
+@pytest.mark.parametrize("most_sent", [0, 10])  # people are joined by shuffled rows, or sent to every task
+def test_people_leave_whether_they_are_sent_to_the_tasks_or_not(spark, most_sent):
+    event = "named_struct('message_id', id, 'message_from', IF(id % 3 = 0, NULL, id), 'message_to', id + 1, 'user', IF(id % 3 = 0, CAST(id AS STRING), NULL), 'reaction_from', CAST(NULL AS STRING), 'subscription_user', CAST(NULL AS STRING), 'datetime', CAST(NULL AS STRING))"
+    log = spark.range(12).selectExpr(f"{event} AS event", "DATE'2022-05-01' AS date", "1.0D AS lat", "2.0D AS lon")
+    people = spark.createDataFrame([(4,), (6,)], "user_id long")
+    left = erasure.without_people(log, people, most_sent).select("event.message_id", "event.message_to").collect()
+    assert sorted(map(tuple, left), key=lambda r: r[0]) == [(i, None if i + 1 in (4, 6) else i + 1) for i in range(12) if i not in (4, 6)]
