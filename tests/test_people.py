@@ -30,6 +30,15 @@ def test_influence_equals_the_exact_solution(spark, parts_of):
         assert (r.writers, r.recipients) == (sum(b == r.user_id for _, b in links), sum(a == r.user_id for a, _ in links))
 
 
+def test_influence_broadcasts_nothing(spark):
+    links = spark.createDataFrame([(i, (i * 7 + k) % 50) for i in range(50) for k in (1, 2) if (i * 7 + k) % 50 != i], "src long, dst long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        assert influence(links).count() == 50
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_influence_without_links(spark):
     assert influence(spark.createDataFrame([], "src long, dst long")).count() == 0
 
