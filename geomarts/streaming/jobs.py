@@ -99,6 +99,7 @@ def run_located_messages(
     stream = with_id.unionByName(located.where(F.col("message_id").isNull()))
     placed = nearest_zone(stream, cities, lat="event_lat", lon="event_lon").select(*LOCATED_SCHEMA.fieldNames())
     run_until_caught_up(
+        spark,
         placed.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(batch_log_writer(table))
     )
     return read_log(spark, table, LOCATED_SCHEMA)
@@ -128,6 +129,7 @@ def run_user_last_city(
     latest = placed.groupBy("user_id").agg(F.min(F.struct(key.alias("k"), payload.alias("row"))).alias("m"))
     out = latest.select("user_id", "m.row.*")
     run_until_caught_up(
+        spark,
         out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_log_writer(table))
     )
     return read_latest(spark, table, ["user_id"], LAST_CITY_SCHEMA)
@@ -143,6 +145,7 @@ def run_zone_week_counts_by_position(
         "city", calendar_year("date").alias("year"), calendar_month("date").alias("month"), iso_week("date").alias("week")
     ).agg(*kind_counts())
     run_until_caught_up(
+        spark,
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_log_writer(table))
     )
     return read_latest(spark, table, ["city", "year", "month", "week"], WEEK_COUNTS_SCHEMA)
@@ -157,6 +160,7 @@ def run_contact_edges(spark: SparkSession, source: str, table: str, checkpoint:
         F.min("date").alias("first_date")
     )
     run_until_caught_up(
+        spark,
         edges.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(changes_writer(table, ["user_left", "user_right"], CONTACT_EDGES_SCHEMA))
     )
@@ -170,6 +174,7 @@ def run_daily_kind_counts(spark: SparkSession, source: str, table: str, checkpoi
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("lat").isNull() | F.col("lon").isNull()).alias("no_position")
     )
     run_until_caught_up(
+        spark,
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_log_writer(table))
     )
     return read_latest(spark, table, ["date", "event_type"], DAILY_KIND_SCHEMA)
@@ -180,6 +185,7 @@ def run_first_seen_actors(spark: SparkSession, source: str, table: str, checkpoi
     ev = _stream(spark, source, max_files).select(actor_id("event").alias("actor_id"), "date")
     first = ev.where(F.col("actor_id").isNotNull()).groupBy("actor_id").agg(F.min("date").alias("first_date"))
     run_until_caught_up(
+        spark,
         first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(batch_log_writer(table))
     )
     return read_latest(spark, table, ["actor_id"], FIRST_SEEN_SCHEMA)

@@ -15,6 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A stream's state is dealt to this many partitions even on fewer cores, so that it can grow.
+LEAST_STATE_PARTITIONS = 8
+
 
 def batch_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``."""
@@ -64,9 +67,20 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema, before:
     return latest.select(*keys, *[F.col(f"m.row.{v}").alias(v) for v in values]).select(*schema.fieldNames())
 
 
-def run_until_caught_up(writer) -> None:
-    """Start a stream that processes everything available, then stops."""
-    query = writer.trigger(availableNow=True).start()
+def run_until_caught_up(spark: SparkSession, writer) -> None:
+    """Start a stream that processes everything available, then stops.
+
+    Each partition of a stream's state has a fixed cost in every batch, however few keys
+    it holds, so a new stream gets no more of them than the cluster has cores (or
+    LEAST_STATE_PARTITIONS). A restarted one keeps the number in its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), max(LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism))))
+    try:
+        query = writer.trigger(availableNow=True).start()  # the stream takes a copy of the settings
+    finally:
+        spark.conf.set(name, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

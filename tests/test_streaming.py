@@ -1,5 +1,6 @@
 """Streams stopped part-way and restarted from their checkpoint give the batch answer."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 import compare
 from geomarts.operators import social
 from geomarts.plans import locations, tables
+from geomarts.sources.events import EVENTS_SCHEMA
 from geomarts.streaming import jobs
 
 
@@ -60,3 +62,17 @@ def test_located_messages_stream_writes_each_id_once(spark, data_root, scratch):
     assert ids.count() == ids.select("message_id").distinct().count()
     batch = locations.events_closest_city(spark, d)
     assert got.count() == batch.count()
+
+
+def test_state_has_no_more_partitions_than_cores(spark, scratch):
+    row = (None, "message", None, None, datetime.date(2022, 5, 1))
+    spark.createDataFrame([row], EVENTS_SCHEMA).write.parquet(f"{scratch}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    most = max(8, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 5))
+    try:
+        assert jobs.run_daily_kind_counts(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c").count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in os.listdir(f"{scratch}/c/state/0") if p.isdigit()]) == most
